@@ -23,6 +23,8 @@ from spark_ledger.functions.patterns import like_literal
 from spark_ledger.operators.sizing import DEFAULT_BROADCAST_ROWS, fits
 
 GRAM = 3
+# Distinct lengths of wildcard-only patterns that are shipped to every task.
+MAX_WILDCARD_LENGTHS = 10_000
 
 
 def _rule_test(lowered_text: Column) -> Column:
@@ -49,6 +51,10 @@ def _grams(text: Column, n: int) -> Column:
     ).otherwise(F.array().cast("array<string>"))
 
 
+def _tag_with_length(n: int):
+    return lambda g: F.struct(F.lit(n).alias("g"), g.alias("gram"))
+
+
 def match_patterns(texts: DataFrame, text_col: str, rules: DataFrame, pattern_col: str,
                    wildcards: bool | str = True, how: str = "inner",
                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -80,15 +86,21 @@ def match_patterns(texts: DataFrame, text_col: str, rules: DataFrame, pattern_co
         .drop("_anchor")
     )
     anchored = indexed.where(F.col("_g") > 0)
-    free = indexed.where(F.col("_g") == 0).drop("_g", "_gram")
-    if not fits(free, max_broadcast_rows):
-        raise ValueError("too many rules without any literal character to match")
+    # A pattern of wildcards only matches every text of at least as many
+    # characters as it has '_'; such rules meet texts through their length.
+    free = (
+        indexed.where(F.col("_g") == 0).drop("_g", "_gram")
+        .withColumn("_k", F.length("_lp") - F.length(F.replace(F.col("_lp"), F.lit("_"), F.lit(""))))
+    )
+    lengths_needed = free.select("_k").distinct()
+    if not fits(lengths_needed, MAX_WILDCARD_LENGTHS):
+        raise ValueError("too many distinct wildcard-only pattern lengths")
 
     lengths = sorted(r[0] for r in anchored.select("_g").distinct().collect())
     text_grams = lowered.select(
         *text_cols, "_lt",
         F.explode(F.flatten(F.array(*[
-            F.transform(_grams(F.col("_lt"), n), lambda g, n=n: F.struct(F.lit(n).alias("g"), g.alias("gram")))
+            F.transform(_grams(F.col("_lt"), n), _tag_with_length(n))
             for n in lengths
         ] or [F.array().cast("array<struct<g:int,gram:string>>")]))).alias("_tg"),
     ).select(*text_cols, "_lt", F.col("_tg.g").alias("_g"), F.col("_tg.gram").alias("_gram"))
@@ -98,7 +110,8 @@ def match_patterns(texts: DataFrame, text_col: str, rules: DataFrame, pattern_co
         .select(*text_cols, *rule_cols)
     )
     by_free = (
-        lowered.join(F.broadcast(free), _rule_test(F.col("_lt")), "inner")
+        lowered.join(F.broadcast(lengths_needed), F.length("_lt") >= F.col("_k"))
+        .join(free, "_k")
         .select(*text_cols, *rule_cols)
     )
     matches = by_gram.unionByName(by_free)
