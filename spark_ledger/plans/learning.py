@@ -1,7 +1,7 @@
 """A learned replacement for the manual category assistant.
 
 A multinomial naive Bayes model over hashed word and character n-gram
-counts is trained on categorised ledger descriptions and proposes a
+counts is trained on rule-categorised ledger descriptions and proposes a
 category for uncategorised ones.  Training and scoring are Spark ML
 stages, so both scale with the cluster; the feature space is fixed by the
 hashing width, not by the vocabulary.
@@ -31,10 +31,16 @@ def _pipeline(num_features: int, smoothing: float) -> Pipeline:
     return Pipeline(stages=[words, chars, trigrams, word_tf, gram_tf, features, label, bayes])
 
 
-def training_examples(ledger: DataFrame) -> DataFrame:
-    """Distinct (description, category) pairs weighted by their row count."""
+def training_examples(ledger: DataFrame, sources: tuple[str, ...] = ("revolut",)) -> DataFrame:
+    """Distinct (description, category) pairs weighted by their row count.
+
+    By default only Revolut rows teach the model: their categories come from
+    the vendor and keyword rules, the label space a suggestion must land in
+    to become a vendor rule; the bank's own BofA labels are another
+    vocabulary.
+    """
     return (
-        ledger.where(F.col("category").isNotNull() & F.col(TEXT).isNotNull())
+        ledger.where(F.col("category").isNotNull() & F.col(TEXT).isNotNull() & F.col("source").isin(*sources))
         .groupBy(TEXT, "category").agg(F.count(F.lit(1)).cast("double").alias("weight"))
     )
 
