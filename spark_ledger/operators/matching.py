@@ -28,9 +28,13 @@ MAX_WILDCARD_LENGTHS = 10_000
 
 
 def _rule_test(lowered_text: Column) -> Column:
+    """Exact test of one rule.  A wildcard rule first needs its longest
+    literal run as a plain substring, so the LIKE pattern (compiled per
+    evaluation, as it is not a constant) only runs on likely matches."""
     return F.when(
         F.col("_wild"),
-        F.like(lowered_text, F.concat(F.lit("%"), like_literal(F.col("_lp")), F.lit("%"))),
+        F.contains(lowered_text, F.col("_anchor"))
+        & F.like(lowered_text, F.concat(F.lit("%"), like_literal(F.col("_lp")), F.lit("%"))),
     ).otherwise(F.contains(lowered_text, F.col("_lp")))
 
 
@@ -40,7 +44,11 @@ def _prepare_rules(rules: DataFrame, pattern_col: str, wildcards: bool | str) ->
         wild = F.col(wildcards) & lp.rlike("[%_]")
     else:
         wild = lp.rlike("[%_]") if wildcards else F.lit(False)
-    return rules.withColumn("_lp", lp).withColumn("_wild", wild)
+    runs = F.when(wild, F.split(lp, "[%_]", -1)).otherwise(F.array(lp))
+    anchor = F.sort_array(
+        F.transform(runs, lambda r: F.struct(F.length(r).alias("n"), r.alias("s"))), asc=False
+    )[0]["s"]
+    return rules.withColumn("_lp", lp).withColumn("_wild", wild).withColumn("_anchor", anchor)
 
 
 def _grams(text: Column, n: int) -> Column:
@@ -70,20 +78,19 @@ def match_patterns(texts: DataFrame, text_col: str, rules: DataFrame, pattern_co
     lowered = texts.withColumn("_lt", F.lower(F.col(text_col)))
 
     if fits(prepared, max_broadcast_rows):
+        # Every text meets every rule here, so spread the texts over the
+        # configured shuffle width; adaptive execution would otherwise pack a
+        # few megabytes of texts into one task.
+        width = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         return (
-            lowered.join(F.broadcast(prepared), _rule_test(F.col("_lt")), how)
+            lowered.repartition(width, F.col(text_col))
+            .join(F.broadcast(prepared), _rule_test(F.col("_lt")), how)
             .select(*text_cols, *rule_cols)
         )
 
-    runs = F.when(F.col("_wild"), F.split(F.col("_lp"), "[%_]", -1)).otherwise(F.array(F.col("_lp")))
-    anchor = F.sort_array(
-        F.transform(runs, lambda r: F.struct(F.length(r).alias("n"), r.alias("s"))), asc=False
-    )[0]["s"]
     indexed = (
-        prepared.withColumn("_anchor", anchor)
-        .withColumn("_g", F.least(F.lit(GRAM), F.length("_anchor")))
+        prepared.withColumn("_g", F.least(F.lit(GRAM), F.length("_anchor")))
         .withColumn("_gram", F.expr("substring(_anchor, 1, _g)"))
-        .drop("_anchor")
     )
     anchored = indexed.where(F.col("_g") > 0)
     # A pattern of wildcards only matches every text of at least as many

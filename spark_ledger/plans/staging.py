@@ -101,9 +101,9 @@ def stage_revolut(combined: DataFrame, vendor_rules: DataFrame, keyword_rules: D
     """Distinct completed Revolut transactions with key, transfer flag and
     category (vendor rules first, then keywords)."""
     flagged = flagged_revolut(combined)
-    categories = categorize_descriptions(
-        flagged.select("transaction_description").distinct(), "transaction_description",
-        vendor_rules, keyword_rules, config.max_broadcast_rows)
+    descriptions = clean_completed_revolut(combined).select("transaction_description").distinct()
+    categories = categorize_descriptions(descriptions, "transaction_description",
+                                         vendor_rules, keyword_rules, config.max_broadcast_rows)
     return flagged.join(categories, "transaction_description", "left").select(*STAGED_REVOLUT_COLUMNS)
 
 

@@ -53,7 +53,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df.select(*[F.col(c) for c in cols])
 
 
-def read_inputs(spark: SparkSession, tables_dir: str) -> LedgerInputs:
+class TableFolder:
+    """Statements and lookups stored as Parquet tables in one folder, each
+    read on first use so a job only resolves the tables it needs."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str):
+        self._spark = spark
+        self._dir = tables_dir
+        self._tables: dict[str, DataFrame] = {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in LedgerInputs.__dataclass_fields__:
+            raise AttributeError(name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self._spark, self._dir, name)
+        return self._tables[name]
+
+    def replace(self, **changes: DataFrame) -> LedgerInputs:
+        values = {name: changes.get(name) if name in changes else getattr(self, name)
+                  for name in LedgerInputs.__dataclass_fields__}
+        return LedgerInputs(**values)
+
+
+def read_inputs(spark: SparkSession, tables_dir: str) -> TableFolder:
     """Statements and lookups stored as Parquet tables in one folder."""
-    names = list(STATEMENT_TABLES) + list(LOOKUP_COLUMNS)
-    return LedgerInputs(**{n: read_table(spark, tables_dir, n) for n in names})
+    return TableFolder(spark, tables_dir)
