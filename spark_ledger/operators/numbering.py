@@ -24,20 +24,26 @@ def number_duplicates(df: DataFrame, keys: Sequence[str], id_col: str = "duplica
     """Add ``id_col`` (int) numbering the lines of each ``keys`` group."""
     cols = df.columns
     order = [c for c in cols if c not in keys]
-    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    base = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     before = (
         Window.partitionBy(*keys)
         .orderBy(*[F.col(c).asc_nulls_first() for c in order])
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    copies = copies.withColumn("_first", F.coalesce(F.sum("_copies").over(before), F.lit(0)) + 1)
+    first_number = F.coalesce(F.sum("_copies").over(before), F.lit(0)) + 1
+    copies = base.withColumn("_first", first_number)
 
     regular = copies.where(F.col("_copies") <= chunk).select(
         *cols,
         F.explode(F.sequence(F.col("_first"), F.col("_first") + F.col("_copies") - 1)).alias(id_col),
     )
+    # Only key groups holding a line copied more than ``chunk`` times need
+    # the chunked path; normally there are none and the branch is empty.
+    hot_keys = base.where(F.col("_copies") > chunk).select(*[F.col(k).alias(f"_h_{k}") for k in keys]).distinct()
+    hot_groups = base.join(hot_keys, [F.col(k).eqNullSafe(F.col(f"_h_{k}")) for k in keys], "left_semi")
     hot = (
-        copies.where(F.col("_copies") > chunk)
+        hot_groups.withColumn("_first", first_number)
+        .where(F.col("_copies") > chunk)
         .select(*cols, "_first", "_copies",
                 F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / chunk))).alias("_chunk"))
         .repartition(df.sparkSession.sparkContext.defaultParallelism, *keys, "_chunk")

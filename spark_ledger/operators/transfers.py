@@ -21,14 +21,20 @@ from pyspark.sql import functions as F
 
 
 def flag_transfers(df: DataFrame, time_col: str, account_col: str, amount_col: str,
-                   flag_col: str = "is_transfer", by: Sequence[str] = ()) -> DataFrame:
+                   flag_col: str = "is_transfer", by: Sequence[str] = (),
+                   counterparts: DataFrame | None = None) -> DataFrame:
     """Add a non-NULL boolean ``flag_col``; the row count is unchanged.
 
     ``by`` optionally separates owners, so rows of different owners never
-    pair up.
+    pair up.  ``counterparts`` are the rows searched for a counterpart
+    (``df`` itself by default); since only existence counts, any relation
+    with the same (instant, account, amount) set will do, such as a narrow
+    scan of the lines ``df`` was derived from.
     """
+    source = df if counterparts is None else counterparts
     bounds = (
-        df.where(F.col(time_col).isNotNull() & F.col(amount_col).isNotNull())
+        source.select(*by, time_col, account_col, amount_col)
+        .where(F.col(time_col).isNotNull() & F.col(amount_col).isNotNull())
         .groupBy(*by, time_col, amount_col)
         .agg(F.min(account_col).alias("_lo_account"), F.max(account_col).alias("_hi_account"))
         .select(

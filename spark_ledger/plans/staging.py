@@ -91,7 +91,7 @@ def flagged_revolut(combined: DataFrame) -> DataFrame:
                   "transaction_description", "amount", "fee", "currency", "transaction_state", "balance"]
     collapsed = cleaned.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("lines"))
     return (
-        flag_transfers(collapsed, "completed_at", "product", "amount")
+        flag_transfers(collapsed, "completed_at", "product", "amount", counterparts=cleaned)
         .withColumn("completed_date", date_of_timestamp_text("completed_at"))
     )
 
@@ -182,14 +182,18 @@ def bofa_transaction_keys(raw: DataFrame) -> DataFrame:
     return keyed_bofa(raw).select(*BOFA_DUPLICATE_KEYS, "duplicate_id", "transaction_key")
 
 
+def _flag_bofa(raw: DataFrame) -> DataFrame:
+    return flag_transfers(keyed_bofa(raw), "transaction_date", "account_name", "amount",
+                          counterparts=clean_bofa(raw))
+
+
 def stage_bofa(raw: DataFrame) -> DataFrame:
     """Every line, cleaned, keyed and transfer-flagged on the day."""
-    return flag_transfers(keyed_bofa(raw), "transaction_date", "account_name", "amount").select(
-        *STAGED_BOFA_COLUMNS)
+    return _flag_bofa(raw).select(*STAGED_BOFA_COLUMNS)
 
 
 def bofa_transfer_keys(raw: DataFrame) -> DataFrame:
-    flagged = flag_transfers(keyed_bofa(raw), "transaction_date", "account_name", "amount")
+    flagged = _flag_bofa(raw)
     return flagged.where("is_transfer").select("transaction_key").distinct()
 
 
