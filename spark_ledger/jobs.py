@@ -161,8 +161,14 @@ def build_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
+def _published_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's default view, read from the ledger published by month."""
+    table = sinks.publish_ledger_by_month(_ledger(spark, tables_dir), new_output_path(spark, "ledger"))
+    return reports.published_default_view(table)
+
+
 def dashboard_default_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.dashboard_default_view(_ledger(spark, tables_dir))
+    return _published_view(spark, tables_dir)
 
 
 def latest_months(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,15 +180,15 @@ def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cash_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.cash_flow(reports.dashboard_default_view(_ledger(spark, tables_dir)))
+    return reports.cash_flow(_published_view(spark, tables_dir))
 
 
 def category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.category_totals(reports.dashboard_default_view(_ledger(spark, tables_dir)))
+    return reports.category_totals(_published_view(spark, tables_dir))
 
 
 def compare_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.compare_periods(reports.dashboard_default_view(_ledger(spark, tables_dir)))
+    return reports.compare_periods(_published_view(spark, tables_dir))
 
 
 def spend_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:

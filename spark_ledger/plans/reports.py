@@ -64,6 +64,17 @@ def dashboard_default_view(ledger: DataFrame, k: int = DEFAULT_MONTHS) -> DataFr
     return filter_ledger(ledger, k=k)
 
 
+def published_default_view(table, k: int = DEFAULT_MONTHS) -> DataFrame:
+    """The default view read from a ledger published by month.
+
+    The latest months come from the table's partition list, so no data is
+    scanned to find them, and only those months' files are read.
+    """
+    months = sorted((p for p in table.partitions() if p is not None), reverse=True)[:k]
+    rows = table.read(parts=months).withColumn("month", month_start(F.col("transaction_date")))
+    return rows.where(F.col("account_name").isNotNull() & F.col("category").isNotNull())
+
+
 def filter_options(ledger: DataFrame) -> DataFrame:
     """Months newest first, accounts and categories in code point order,
     each numbered from 1."""
