@@ -48,6 +48,57 @@ LEDGER_REQUIRED = ["transaction_key", "country", "source", "bank", "account_type
                    "transaction_status", "is_transfer", "fx_rate", "amount_usd"]
 
 
+# ---------------------------------------------------------------- generic checks
+
+def check_not_null(df: DataFrame, col: str) -> DataFrame:
+    """Rows where the column is NULL."""
+    return df.where(F.col(col).isNull())
+
+
+def check_where(df: DataFrame, predicate: Column, check, *args) -> DataFrame:
+    """Apply a check only to the rows where ``predicate`` holds, e.g. a
+    balance required only once a line is completed."""
+    return check(df.where(predicate), *args)
+
+
+def check_unique(df: DataFrame, col: str) -> DataFrame:
+    """One row per repeated non-NULL value, with its count."""
+    return (df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
+            .where(F.col("rows") > 1))
+
+
+def check_accepted(df: DataFrame, col: str, values: list[str]) -> DataFrame:
+    """One row per distinct non-NULL value outside the list, with its count."""
+    return (df.where(F.col(col).isNotNull() & ~F.col(col).isin(values)).groupBy(col)
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def check_expression(df: DataFrame, expr: str | Column) -> DataFrame:
+    """Rows where a predicate is false."""
+    cond = F.expr(expr) if isinstance(expr, str) else expr
+    return df.where(~cond)
+
+
+def check_not_blank(df: DataFrame, col: str) -> DataFrame:
+    """Rows empty after trimming spaces; NULL passes."""
+    return df.where(F.trim(F.col(col)) == "")
+
+
+def check_all_null(df: DataFrame, col: str) -> DataFrame:
+    """Rows where a column that must stay empty is set."""
+    return df.where(F.col(col).isNotNull())
+
+
+def check_type(df: DataFrame, col: str, dtype: type) -> bool:
+    """Whether the column has the expected type; reads the schema only."""
+    return col in df.columns and isinstance(df.schema[col].dataType, dtype)
+
+
+def check_regex(df: DataFrame, col: str, pattern: str) -> DataFrame:
+    """Rows without a match of the regular expression anywhere; NULL passes."""
+    return df.where(F.col(col).isNotNull() & ~F.col(col).rlike(pattern))
+
+
 # ---------------------------------------------------------------- single checks
 
 def quarantine_incomplete_revolut_lines(tables: dict[str, DataFrame]) -> DataFrame:
