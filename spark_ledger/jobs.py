@@ -16,7 +16,7 @@ from spark_ledger.operators.rates import align_quotes as _align_quotes
 from spark_ledger.operators.rates import date_spine
 from spark_ledger.plans import cleansing, learning, quality, reports, review, staging
 from spark_ledger.plans import ledger as ledger_plan
-from spark_ledger.session import new_output_path
+from spark_ledger.session import checkpoint_dir, new_output_path
 from spark_ledger.sources import sinks
 from spark_ledger.sources.store import VersionedTable
 from spark_ledger.sources.tables import LedgerInputs, read_inputs
@@ -167,6 +167,15 @@ def _published_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.published_default_view(table)
 
 
+def _stored_ledger(spark: SparkSession, tables_dir: str, inputs: LedgerInputs | None = None) -> DataFrame:
+    """The ledger written once to a table under the checkpoint folder and
+    read back, for jobs that scan it several times: each scan reads the
+    stored rows instead of rebuilding them, and lineage stops there."""
+    i = inputs or read_inputs(spark, tables_dir)
+    checkpoint_dir(spark)
+    return ledger_plan.build_ledger(i, DEFAULT_CONFIG).checkpoint(eager=True)
+
+
 def dashboard_default_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _published_view(spark, tables_dir)
 
@@ -176,7 +185,7 @@ def latest_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.filter_options(_ledger(spark, tables_dir))
+    return reports.filter_options(_stored_ledger(spark, tables_dir))
 
 
 def cash_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,7 +303,7 @@ def run_source_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_ledger_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.run_suite(quality.ledger_suite(_ledger(spark, tables_dir)))
+    return quality.run_suite(quality.ledger_suite(_stored_ledger(spark, tables_dir)))
 
 
 def run_staging_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -323,7 +332,10 @@ def category_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _audit(i: LedgerInputs) -> DataFrame:
-    return review.category_audit(ledger_plan.build_ledger(i, DEFAULT_CONFIG), i.vendor_rules)
+    """The audit over the stored ledger; suggestions and reviews read it
+    more than once."""
+    ledger = _stored_ledger(i.revolut_personal.sparkSession, "", i)
+    return review.category_audit(ledger, i.vendor_rules)
 
 
 def suggest_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
