@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from spark_ledger.functions import month_label, month_start, period_label, period_start
 from spark_ledger.functions.dates import GRAINS
 from spark_ledger.operators.ordering import with_position
+from spark_ledger.operators.sizing import broadcast_if_small
 from spark_ledger.schemas import TOTAL
 
 DEFAULT_MONTHS = 3
@@ -257,13 +258,36 @@ def approx_distinct_descriptions(ledger: DataFrame, lg_config_k: int = 12) -> Da
         .cast("double").alias("distinct_descriptions"))
 
 
-def approx_spend_quantiles(ledger: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_spend_quantiles(ledger: DataFrame, accuracy: int = 10_000,
+                           quantiles: tuple[float, ...] = (0.5, 0.9, 0.99)) -> DataFrame:
     """Median, 90th and 99th percentile of single-transaction spend per
-    category; each is an observed spend within 1/accuracy of its rank."""
-    spend = (-F.col("amount_usd")).cast("double")
-    q = F.percentile_approx(spend, [0.5, 0.9, 0.99], accuracy)
-    return (
-        ledger.where(F.col("amount_usd") < 0)
-        .groupBy("category").agg(q.alias("q"))
-        .select("category", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
-    )
+    category; each is an observed spend whose count of smaller spends is
+    within 1% of the group's size of q * n.
+
+    A mergeable quantile sketch proposes a value per quantile.  A second
+    pass counts, per category, the spends below and at or below each
+    proposal, and moves to the next larger spend when that rank is closer
+    to q * n; the per-category proposals are small and broadcast.
+    """
+    spends = ledger.where(F.col("amount_usd") < 0).select(
+        "category", (-F.col("amount_usd")).cast("double").alias("spend"))
+    proposals = spends.groupBy("category").agg(
+        F.percentile_approx("spend", list(quantiles), accuracy).alias("_q"),
+        F.count(F.lit(1)).alias("_n"))
+    lookup, _ = broadcast_if_small(proposals.withColumnRenamed("category", "_category"))
+    joined = spends.join(lookup, F.col("category").eqNullSafe(F.col("_category")))
+    aggs = []
+    for i in range(len(quantiles)):
+        v = F.col("_q")[i]
+        aggs += [F.count_if(F.col("spend") < v).alias(f"_below{i}"),
+                 F.count_if(F.col("spend") <= v).alias(f"_upto{i}"),
+                 F.min(F.when(F.col("spend") > v, F.col("spend"))).alias(f"_next{i}")]
+    ranks = joined.groupBy("_category", "_q", "_n").agg(*aggs)
+    picked = []
+    for i, q in enumerate(quantiles):
+        target = F.lit(q) * F.col("_n")
+        keep = F.col(f"_next{i}").isNull() | (
+            F.abs(F.col(f"_below{i}") - target) <= F.abs(F.col(f"_upto{i}") - target))
+        picked.append(F.when(keep, F.col("_q")[i]).otherwise(F.col(f"_next{i}")))
+    names = [f"p{int(round(q * 100))}" for q in quantiles]
+    return ranks.select(F.col("_category").alias("category"), *[c.alias(n) for c, n in zip(picked, names)])
