@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_ledger.config import DEFAULT_CONFIG
+from spark_ledger.functions import normalize_text
 from spark_ledger.operators import matching
 from spark_ledger.operators.ordering import with_position
 from spark_ledger.operators.rates import align_quotes as _align_quotes
@@ -119,7 +120,7 @@ def align_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyword_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = read_inputs(spark, tables_dir)
     descs = _combined(i).select(
-        staging.normalize_text("transaction_description").alias("transaction_description")).distinct()
+        normalize_text("transaction_description").alias("transaction_description")).distinct()
     return matching.keyword_categories(descs, "transaction_description", i.keyword_rules)
 
 
