@@ -41,7 +41,7 @@ def test_keys_keep_null_positions_apart(spark):
     assert keys[0] != keys[1]
 
 
-def test_reference_transfer_case(spark):
+def test_four_line_transfer_case(spark):
     # Four completed lines; the two opposite TRANSFER lines at one instant pair up.
     personal = [revolut_line("TRANSFER", "Current", amount="100", balance="100"),
                 revolut_line("CARD_PAYMENT", "Pocket", started="2025-01-02 00:00:00",
