@@ -45,17 +45,25 @@ def latest_months(ledger: DataFrame, k: int = DEFAULT_MONTHS) -> DataFrame:
     )
 
 
-def filter_ledger(ledger: DataFrame, months: DataFrame | None = None, accounts: list[str] | None = None,
+def filter_ledger(ledger: DataFrame, months: DataFrame | list | None = None, accounts: list[str] | None = None,
                   categories: list[str] | None = None, k: int = DEFAULT_MONTHS) -> DataFrame:
     """Rows in the chosen months, accounts and categories, plus ``month``.
 
-    Defaults: the k latest months with data (chosen before the other
-    filters), every non-NULL account and every non-NULL category, so
-    uncategorised rows drop out.  An empty list selects nothing.
+    ``months`` is a list of month labels ('2024-03') or first days, or a
+    DataFrame with a ``month`` column.  Defaults: the k latest months with
+    data (chosen before the other filters), every non-NULL account and
+    every non-NULL category, so uncategorised rows drop out.  An empty list
+    selects nothing.
     """
-    chosen = latest_months(ledger, k).select("month") if months is None else months.select("month")
     with_month = ledger.withColumn("month", _month(ledger))
-    rows = with_month.join(F.broadcast(chosen), "month", "left_semi")
+    if isinstance(months, list):
+        wanted = [m if not isinstance(m, str) else f"{m}-01" if len(m) == 7 else m for m in months]
+        rows = with_month.where(F.col("month").isin([F.lit(m).cast("date") for m in wanted]) if wanted
+                                else F.lit(False))
+    else:
+        chosen = latest_months(ledger, k).select("month") if months is None else months.select("month")
+        # The chosen months are at most k rows (or the caller's selection).
+        rows = with_month.join(F.broadcast(chosen), "month", "left_semi")
     rows = rows.where(F.col("account_name").isNotNull() if accounts is None else F.col("account_name").isin(accounts))
     rows = rows.where(F.col("category").isNotNull() if categories is None else F.col("category").isin(categories))
     return rows.select(*ledger.columns, "month")

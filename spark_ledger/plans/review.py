@@ -95,13 +95,18 @@ def suggest_categories(audit: DataFrame, allowed: DataFrame,
 
 
 def latest_decisions(decisions: DataFrame) -> DataFrame:
-    """One decision per vendor: the latest, ties to the smallest category."""
+    """One decision per vendor: the latest, ties to the smallest category.
+
+    Decision times are compared as stored, never shifted through a time
+    zone.
+    """
+    known = decisions.where(F.col("vendor").isNotNull())
+    latest = known.groupBy("vendor").agg(F.max("decided_at").alias("_latest"))
     return (
-        decisions.where(F.col("vendor").isNotNull())
-        .groupBy("vendor")
-        .agg(F.min(F.struct((-F.unix_micros(F.col("decided_at").cast("timestamp"))).alias("t"),
-                            F.col("category").alias("category"))).alias("d"))
-        .select(F.col("vendor").alias("_d_vendor"), F.col("d.category").alias("_decided"))
+        known.join(latest, "vendor")
+        .where(F.col("decided_at") == F.col("_latest"))
+        .groupBy("vendor").agg(F.min("category").alias("_decided"))
+        .select(F.col("vendor").alias("_d_vendor"), "_decided")
     )
 
 

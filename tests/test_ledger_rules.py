@@ -173,3 +173,15 @@ def test_net_flow_equals_category_totals(spark, small_dir):
     view = reports.dashboard_default_view(jobs.build_ledger(spark, small_dir))
     net = reports.cash_flow(view).first()["net_flow"]
     assert sum(r.total for r in reports.category_totals(view).collect()) == net
+
+
+def test_filter_ledger_takes_explicit_selections(spark):
+    ledger = spark.createDataFrame(
+        [(dt.date(2024, 1, 5), "A", "food", Decimal("-1")), (dt.date(2024, 2, 5), "B", "food", Decimal("-2")),
+         (dt.date(2024, 2, 6), "A", None, Decimal("-3")), (dt.date(2024, 3, 6), None, "food", Decimal("-4"))],
+        "transaction_date date, account_name string, category string, amount_usd decimal(18,2)")
+    assert reports.filter_ledger(ledger, months=["2024-02"]).count() == 1
+    assert reports.filter_ledger(ledger, months=["2024-01", "2024-02"], accounts=["A"]).count() == 1
+    assert reports.filter_ledger(ledger, months=[]).count() == 0
+    assert reports.filter_ledger(ledger, categories=[]).count() == 0
+    assert reports.filter_ledger(ledger).count() == 2
