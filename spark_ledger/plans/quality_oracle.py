@@ -70,3 +70,56 @@ SELECT * FROM (
            CASE WHEN state = 'COMPLETED' AND balance IS NULL THEN 'balance' END], lambda x: x IS NOT NULL))
            AS failed_columns
   FROM {_REVOLUT_UNION}) WHERE len(failed_columns) > 0"""
+
+
+def _not_null_rows(table: str, columns: list[str], source: str) -> list[str]:
+    return [f"SELECT '{table}' AS table_name, '{c}' AS column_name, 'not_null' AS check_name, "
+            f"count(*) FILTER (WHERE {c} IS NULL) AS failures FROM {source}" for c in columns]
+
+
+_LEDGER_REQUIRED = ["transaction_key", "country", "source", "bank", "account_type", "account_name",
+                    "transaction_date", "transaction_description", "amount", "currency", "transaction_status",
+                    "is_transfer", "fx_rate", "amount_usd"]
+
+RUN_LEDGER_CHECKS_SQL = LEDGER_CTES + """, results AS (
+""" + "\nUNION ALL\n".join(_not_null_rows("transactions", _LEDGER_REQUIRED, "ledger") + [
+    "SELECT 'transactions', 'transaction_key', 'unique', count(*) FROM "
+    "(SELECT transaction_key FROM ledger WHERE transaction_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1)",
+    "SELECT 'transactions', 'source', 'accepted_values', count(DISTINCT source) FROM ledger "
+    "WHERE source IS NOT NULL AND source NOT IN ('revolut', 'bofa')",
+    "SELECT 'transactions', 'category', 'of_type', 0",
+]) + """
+)
+SELECT table_name, column_name, check_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM results"""
+
+_REVOLUT_REQUIRED = ["type", "product", "started_date", "description", "amount", "currency", "state"]
+_BOFA_REQUIRED = ["date", "status", "original_description", "amount", "currency", "account_name",
+                  "classification"]
+
+
+def _revolut_suite(table: str) -> list[str]:
+    rows = _not_null_rows(table, _REVOLUT_REQUIRED, table)
+    rows += [f"SELECT '{table}', '{c}', 'not_null_when_completed', count(*) FILTER "
+             f"(WHERE state = 'COMPLETED' AND {c} IS NULL) FROM {table}" for c in ["completed_date", "balance"]]
+    lists = {"type": _TYPES, "product": "'Current', 'Pocket', 'Savings', 'Deposit'",
+             "state": "'COMPLETED', 'REVERTED', 'PENDING'"}
+    rows += [f"SELECT '{table}', '{c}', 'accepted_values', count(DISTINCT {c}) FROM {table} "
+             f"WHERE {c} IS NOT NULL AND {c} NOT IN ({values})" for c, values in lists.items()]
+    return rows
+
+
+_BOFA_SUITE = (
+    ["SELECT 'bofa_activity', 'date', 'valid_date', count(*) FILTER "
+     "(WHERE try_strptime(date, '%m/%d/%Y') IS NULL) FROM bofa_activity"]
+    + _not_null_rows("bofa_activity", _BOFA_REQUIRED, "bofa_activity")
+    + [f"SELECT 'bofa_activity', '{c}', 'not_blank', count(*) FILTER (WHERE trim({c}, ' ') = '') "
+       f"FROM bofa_activity" for c in _BOFA_REQUIRED]
+    + ["SELECT 'bofa_activity', 'split_type', 'is_null', count(split_type) FROM bofa_activity"]
+    + [f"SELECT 'bofa_activity', '{c}', 'of_type', 0" for c in ["user_description", "memo", "simple_description"]]
+)
+
+RUN_SOURCE_CHECKS_SQL = "WITH results AS (\n" + "\nUNION ALL\n".join(
+    _revolut_suite("revolut_personal") + _revolut_suite("revolut_spouse") + _revolut_suite("revolut_joint")
+    + _BOFA_SUITE) + """
+)
+SELECT table_name, column_name, check_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM results"""

@@ -145,3 +145,18 @@ UNION
 SELECT DISTINCT 'TBD', transaction_description FROM ledger
 WHERE category IS NULL AND transaction_description IS NOT NULL
   AND transaction_description NOT IN (SELECT vendor FROM vendor_rules WHERE vendor IS NOT NULL)"""
+
+PUBLISH_LEDGER_BY_MONTH_SQL = LEDGER_CTES + f"""
+SELECT {_MONTH} AS month, count(*) AS rows FROM ledger GROUP BY 1"""
+
+EXPORT_LEDGER_CSV_SQL = LEDGER_CTES + "SELECT * FROM ledger"
+
+EXPORT_VENDOR_RULES_SQL = LEDGER_CTES + """,
+audit AS (
+  SELECT DISTINCT category, vendor FROM vendor_rules
+  UNION
+  SELECT DISTINCT 'TBD', transaction_description FROM ledger
+  WHERE category IS NULL AND transaction_description IS NOT NULL
+    AND transaction_description NOT IN (SELECT vendor FROM vendor_rules WHERE vendor IS NOT NULL)
+)
+SELECT row_number() OVER (ORDER BY category, vendor) AS position, category, vendor FROM audit"""
