@@ -104,3 +104,12 @@ def test_positions_are_consecutive_in_order(spark):
     got = [(r.position, r.id) for r in with_position(df, order, partitions=5).collect()]
     want_ids = [r[2] for r in sorted(rows, key=lambda r: (-r[0], r[1] is None, r[1] or "", r[2]))]
     assert sorted(got) == list(zip(range(1, 501), want_ids))
+
+
+def test_transfer_flags_without_account_dictionary(spark):
+    rows = _random_moves(800, 9)
+    df = spark.createDataFrame(rows, "id int, t string, acct string, amt decimal(18,2)")
+    with_ids = {r.id: r.is_transfer for r in flag_transfers(df, "t", "acct", "amt").collect()}
+    without = {r.id: r.is_transfer for r in flag_transfers(df, "t", "acct", "amt", max_accounts=0).collect()}
+    assert with_ids == without
+    assert set(flag_transfers(df, "t", "acct", "amt").columns) == set(df.columns) | {"is_transfer"}
