@@ -32,3 +32,20 @@ def test_state_filter_reaches_the_scan(spark, small_dir):
 def test_lookups_are_broadcast(spark, small_dir):
     plan = _plan(jobs.build_ledger(spark, small_dir))
     assert plan.count("BroadcastHashJoin") >= 2
+
+
+def test_bofa_staging_aggregates_in_hash_maps(spark, small_dir):
+    plan = _plan(jobs.stage_bofa(spark, small_dir))
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_versioned_writes_rebalance_on_the_partition(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from spark_ledger.sources.store import VersionedTable
+    df = spark.range(100).withColumn("p", F.col("id") % 3)
+    table = VersionedTable(spark, f"{scratch}/t")
+    table.write(df, F.col("p"))
+    import glob
+    files = glob.glob(f"{scratch}/t/data/*/*/*.parquet")
+    assert len(files) == 3
