@@ -169,18 +169,28 @@ def compare_periods(view: DataFrame, grains: tuple[str, ...] = ("month", "quarte
 
 def spend_over_time(ledger: DataFrame) -> DataFrame:
     """Monthly spend beside the previous month and the same month a year
-    earlier, over the whole ledger."""
+    earlier, over the whole ledger.
+
+    One aggregation: each row adds its spend to its own month, to the next
+    month's previous spend and to the year-later month's year-ago spend;
+    months without ledger rows of their own are then dropped.
+    """
     usd = F.col("amount_usd")
-    monthly = ledger.groupBy(_month(ledger).alias("month")).agg(
-        (-_sum0(F.when(usd < 0, usd))).cast(TOTAL).alias("spend"))
-    prev = monthly.select(F.add_months("month", 1).alias("month"), F.col("spend").alias("previous_spend"))
-    year = monthly.select(F.add_months("month", 12).alias("month"), F.col("spend").alias("year_ago_spend"))
-    return (
-        monthly.join(prev, "month", "left").join(year, "month", "left")
-        .select("month", "spend",
-                F.coalesce("previous_spend", F.lit(0)).cast(TOTAL).alias("previous_spend"),
-                F.coalesce("year_ago_spend", F.lit(0)).cast(TOTAL).alias("year_ago_spend"))
+    spend = F.when(usd < 0, -usd)
+    month = _month(ledger)
+    roles = F.explode(F.filter(F.array(
+        F.struct(month.alias("m"), F.lit(0).alias("role")),
+        F.struct(F.add_months(month, 1).alias("m"), F.lit(1).alias("role")),
+        F.struct(F.add_months(month, 12).alias("m"), F.lit(12).alias("role")),
+    ), lambda r: (r["role"] == 0) | r["m"].isNotNull()))
+    per_role = ledger.select(roles.alias("r"), spend.alias("spend"))
+    by_month = per_role.groupBy(F.col("r.m").alias("month")).agg(
+        F.count_if(F.col("r.role") == 0).alias("_own_rows"),
+        _sum0(F.when(F.col("r.role") == 0, F.col("spend"))).alias("spend"),
+        _sum0(F.when(F.col("r.role") == 1, F.col("spend"))).alias("previous_spend"),
+        _sum0(F.when(F.col("r.role") == 12, F.col("spend"))).alias("year_ago_spend"),
     )
+    return by_month.where(F.col("_own_rows") > 0).select("month", "spend", "previous_spend", "year_ago_spend")
 
 
 def top_vendors(ledger: DataFrame, k: int = DEFAULT_TOP_VENDORS) -> DataFrame:
