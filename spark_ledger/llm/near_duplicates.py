@@ -134,19 +134,13 @@ def _alike(left: str, right: str) -> Column:
     return bits <= MOST_SKETCH_BITS
 
 
-def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int, scratch: Scratch) -> DataFrame:
+def _confirm(pairs: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs ``(a, b)`` whose whole shingle sets are similar enough."""
-    pairs = scratch.save(pairs)
-    named = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id"))).distinct()
-    kind = texts.schema["id"].dataType.simpleString()
-    sets = scratch.save(texts.join(named, "id", "left_semi").mapInArrow(_sets(words), f"id {kind}, shingles array<bigint>"))
     shared = F.size(F.array_intersect("x.shingles", "y.shingles"))
     linked = (pairs.join(sets.alias("y"), F.col("b") == F.col("y.id"))
               .join(sets.alias("x"), F.col("a") == F.col("x.id"))
               .select("a", "b", shared.alias("shared"), (F.size("x.shingles") + F.size("y.shingles")).alias("both")))
-    linked = scratch.save(linked.where(100 * F.col("shared") >= percent * (F.col("both") - F.col("shared"))).select("a", "b"))
-    scratch.drop(pairs, sets)
-    return linked
+    return scratch.save(linked.where(100 * F.col("shared") >= percent * (F.col("both") - F.col("shared"))).select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -182,9 +176,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     pairs = members.where("node != leader").select(
         F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
-    pairs = (pairs.join(sketches.alias("y"), F.col("b") == F.col("y.node"))
-             .join(sketches.alias("x"), (F.col("a") == F.col("x.node")) & _alike("x", "y")).select("a", "b"))
-    led = _confirm(pairs, texts, words, percent, scratch)
+    pairs = scratch.save(pairs.join(sketches.alias("y"), F.col("b") == F.col("y.node"))
+                         .join(sketches.alias("x"), (F.col("a") == F.col("x.node")) & _alike("x", "y")).select("a", "b"))
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(
+        members.where("members > 2").select(F.col("node").alias("id"))).distinct()
+    sets = scratch.save(texts.join(needed, "id", "left_semi").mapInArrow(_sets(words), f"id {kind}, shingles array<bigint>"))
+    led = _confirm(pairs, sets, percent, scratch)
     grouped = scratch.save(connected_components(led, scratch))
 
     placed = (members.where("members > 2").join(grouped, "node", "left")
@@ -194,7 +191,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rest = placed.alias("x").join(placed.alias("y"), (
         (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node"))
         & (F.col("x.component") != F.col("y.component")) & _alike("x", "y")))
-    across = _confirm(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), texts, words, percent, scratch)
+    across = _confirm(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), sets, percent, scratch)
     joined = led.unionByName(across)
     components = scratch.save(connected_components(joined, scratch))
 
@@ -202,7 +199,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                 .select(*_SET_KEY, F.coalesce("component", "node").alias("component_id")))
     result = scratch.save(rows.join(labelled, _SET_KEY, "left").select(
         "id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")))
-    scratch.drop(described, classes, nodes, members, led, grouped, placed, across, components)
+    scratch.drop(described, classes, nodes, members, pairs, sets, led, grouped, placed, across, components)
     return result
 
 
