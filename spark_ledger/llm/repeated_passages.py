@@ -131,34 +131,43 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                  ["key", "anchor", "first", "count", "at"])
 
 
+_CONTEXT = ["anchor", "lead", "count", "context_id"]
+
+
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text around each run of strings that share an anchor; ``lead`` is
+    the anchor's offset in it."""
     for batch in batches:
         for row in range(len(batch)):
             text = batch.column(1)[row].as_py().encode()
             runs = batch.column(2)[row].values
             anchor, first, count, at = (runs.field(k).to_numpy() for k in range(4))
             yield pa.RecordBatch.from_arrays([
-                pa.array([batch.column(0)[row].as_py()] * len(first), pa.binary()), pa.array(anchor), pa.array(first), pa.array(count), pa.array(at),
+                pa.array([batch.column(0)[row].as_py()] * len(first), pa.binary()), pa.array(anchor), pa.array(first), pa.array(at - first), pa.array(count),
                 pa.array([text[f:f + n + PASSAGE - 1] for f, n in zip(first, count)], pa.binary())],
-                ["key", "anchor", "first", "count", "at", "context"])
+                ["key", "anchor", "first", "lead", "count", "context"])
+
+
+def _covered_in(table: pa.Table) -> pa.RecordBatch:
+    """Byte ranges of each distinct context that repeated strings cover."""
+    count, lead, copies = (table.column(c).to_numpy() for c in ("count", "lead", "copies"))
+    texts, offsets = repeated_strings(table.column("context").to_pylist(), count, lead)
+    single = copies[texts] == 1
+    order = np.lexsort((offsets[single], texts[single]))
+    texts, offsets = texts[single][order], offsets[single][order]
+    opens = np.flatnonzero(np.append(len(texts) > 0, (np.diff(texts) != 0) | (np.diff(offsets) > 1)))
+    closes = np.append(opens[1:], len(texts))[:len(opens)] - 1
+    copied = np.flatnonzero(copies > 1)  # every string of these repeats
+    rows = table.select(_CONTEXT).take(pa.array(np.concatenate([texts[opens], copied]))).combine_chunks()
+    low = np.concatenate([offsets[opens], np.zeros(len(copied), np.int64)])
+    high = np.concatenate([offsets[closes] + PASSAGE, count[copied] + PASSAGE - 1])
+    columns = [c.chunk(0) if c.num_chunks else pa.array([], c.type) for c in rows.columns]
+    return pa.RecordBatch.from_arrays([*columns, pa.array(low, pa.int64()), pa.array(high, pa.int64())], [*_CONTEXT, "low", "high"])
 
 
 def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Byte ranges that repeated strings cover; rows come sorted by anchor."""
+    """Applies ``_covered_in`` to collections of whole anchors; rows come sorted by anchor."""
     waiting: list[pa.RecordBatch] = []
-
-    def ranges(table: pa.Table) -> pa.RecordBatch:
-        first, count, at = (table.column(c).to_numpy().astype(np.int64) for c in ("first", "count", "at"))
-        texts, offsets = repeated_strings(table.column("context").to_pylist(), count, at - first)
-        order = np.lexsort((offsets, texts))
-        texts, offsets = texts[order], offsets[order]
-        opens = np.flatnonzero(np.append(True, (np.diff(texts) != 0) | (np.diff(offsets) > 1))) if len(texts) else np.empty(0, np.int64)
-        closes = np.append(opens[1:], len(texts))[:len(opens)] - 1
-        low, high = first[texts[opens]] + offsets[opens], first[texts[opens]] + offsets[closes] + PASSAGE
-        keys = table.column("key").combine_chunks().take(pa.array(texts[opens]))
-        keys = keys.combine_chunks() if isinstance(keys, pa.ChunkedArray) else keys
-        return pa.RecordBatch.from_arrays([keys, pa.array(low), pa.array(high)], ["key", "low", "high"])
-
     size = 0
     for batch in batches:
         waiting.append(batch)
@@ -168,11 +177,11 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             anchor = table.column("anchor").to_numpy()
             whole = int(np.searchsorted(anchor, anchor[-1]))
             if whole:
-                yield ranges(table.slice(0, whole))
+                yield _covered_in(table.slice(0, whole))
                 waiting = table.slice(whole).to_batches()
             size = sum(b.nbytes for b in waiting)
-    if waiting and sum(map(len, waiting)):
-        yield ranges(pa.Table.from_batches(waiting))
+    if sum(map(len, waiting)):
+        yield _covered_in(pa.Table.from_batches(waiting))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,9 +220,14 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     runs = found.join(shared, "anchor").distinct().groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "count", "at")).alias("runs"))
     distinct = texts.groupBy("key").agg(F.first("text").alias("text"))
     touched = scratch.save(distinct.join(runs, "key").select("key", "text", "runs"))
-    contexts = touched.mapInArrow(_contexts, "key binary, anchor bigint, first int, count int, at int, context binary")
-    covered = contexts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_covered, "key binary, low bigint, high bigint")
-    ranges = covered.groupBy("key").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
+    contexts = touched.mapInArrow(_contexts, "key binary, anchor bigint, first int, lead int, count int, context binary")
+    distinct_contexts = contexts.groupBy("anchor", "lead", "count", "context").agg(F.count("*").alias("copies")).withColumn(
+        "context_id", F.unhex(F.md5("context")))
+    covered = distinct_contexts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        _covered, "anchor bigint, lead int, count int, context_id binary, low bigint, high bigint")
+    places = contexts.select("key", "first", "anchor", "lead", "count", F.unhex(F.md5("context")).alias("context_id"))
+    ranges = places.join(covered, _CONTEXT).groupBy("key").agg(
+        F.collect_list(F.struct((F.col("first") + F.col("low")).alias("low"), (F.col("first") + F.col("high")).alias("high"))).alias("ranges"))
     cut = touched.select("key", "text").join(ranges, "key").mapInArrow(_cut, "key binary, n_removed bigint, n_spans bigint, kept_sha256 string")
     copied = texts.groupBy("key").count().where("count > 1").select("key", F.lit(True).alias("copied"))
 
