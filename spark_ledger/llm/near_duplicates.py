@@ -5,9 +5,11 @@ Each document keeps ``BANDS * BAND_ROWS`` MinHash samples.  Bands of five
 samples put two documents of similarity 0.8 into a common bucket with a
 probability above 0.99999.  The same samples are folded into an odd sketch: a
 small bitmap in which each sample flips one bit, so that the bits in which two
-sketches differ tell how many samples differ.  Comparing two bitmaps is far
-cheaper than comparing sets, and only pairs that pass it are confirmed on their
-whole sets.
+sketches differ tell how many samples differ.  A second bitmap holds the parity
+of the whole set; two of them never differ in more bits than their sets do in
+shingles, which rules out most pairs of short texts just below the bound.
+Comparing bitmaps is far cheaper than comparing sets, and only pairs that pass
+both tests are confirmed on their whole sets.
 
 Large groups of copies need no quadratic work.  Documents with equal sets are
 one node from the start.  In each bucket every member is first compared with a
@@ -32,6 +34,7 @@ from spark_ledger.llm.text_arrays import LOWER, Block, SpanHasher, byte_class, m
 BANDS = 32
 BAND_ROWS = 5
 SKETCH_WORDS = 4  # of 64 bits
+PARITY_WORDS = 8
 #: Two sketches of documents at the similarity bound differ in about 42 bits, give or take 9.
 MOST_SKETCH_BITS = 80
 #: Leaders of a bucket are chosen in this many ways.
@@ -85,6 +88,15 @@ def _signatures(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return keys.view(np.int64), sketch.view(np.int64)
 
 
+def _parities(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set a bitmap in which each member has flipped one bit."""
+    width = 64 * PARITY_WORDS
+    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    places = rows * width + (np.concatenate(sets) % np.uint64(width)).astype(np.int64)
+    odd = np.bincount(places, minlength=len(sets) * width).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.int64).reshape(len(sets), PARITY_WORDS)
+
+
 def _lists(values: np.ndarray) -> pa.Array:
     rows, width = values.shape
     return pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * width, pa.int32()), pa.array(values.ravel()))
@@ -100,6 +112,7 @@ def _describe(words: int):
                 sketch = np.zeros((len(sets), SKETCH_WORDS), np.int64)
                 if filled:
                     keys[filled], sketch[filled] = _signatures([sets[i] for i in filled])
+                parities = _parities(sets)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(block.first, len(sets)),
                     pa.array([len(s) for s in sets], pa.int64()),
@@ -107,7 +120,8 @@ def _describe(words: int):
                     pa.array(np.array([np.bitwise_xor.reduce(mix(s)) for s in sets], np.uint64).view(np.int64)),
                     _lists(keys),
                     *[pa.array(np.ascontiguousarray(sketch[:, k])) for k in range(SKETCH_WORDS)],
-                ], ["id", "n_shingles", "set_sum", "set_xor", "bands", *_SKETCH])
+                    *[pa.array(np.ascontiguousarray(parities[:, k])) for k in range(PARITY_WORDS)],
+                ], ["id", "n_shingles", "set_sum", "set_xor", "bands", *_SKETCH, *_PARITY])
     return run
 
 
@@ -125,13 +139,15 @@ def _sets(words: int):
 
 
 _SKETCH = [f"sketch{k}" for k in range(SKETCH_WORDS)]
+_PARITY = [f"parity{k}" for k in range(PARITY_WORDS)]
 _SET_KEY = ["n_shingles", "set_sum", "set_xor"]
 
 
-def _alike(left: str, right: str) -> Column:
-    """Whether two odd sketches differ in few enough bits."""
-    bits = sum((F.bit_count(F.col(f"{left}.{c}").bitwiseXOR(F.col(f"{right}.{c}"))) for c in _SKETCH), F.lit(0))
-    return bits <= MOST_SKETCH_BITS
+def _alike(left: str, right: str, percent: int) -> Column:
+    """Whether two documents may be similar enough, by their bitmaps."""
+    apart = lambda columns: sum((F.bit_count(F.col(f"{left}.{c}").bitwiseXOR(F.col(f"{right}.{c}"))) for c in columns), F.lit(0))
+    both = F.col(f"{left}.n_shingles") + F.col(f"{right}.n_shingles")
+    return (apart(_PARITY) * (100 + percent) <= both * (100 - percent)) & (apart(_SKETCH) <= MOST_SKETCH_BITS)
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
@@ -161,23 +177,23 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     kind = texts.schema["id"].dataType.simpleString()
     described = scratch.save(texts.mapInArrow(_describe(words), (
         f"id {kind}, n_shingles bigint, set_sum bigint, set_xor bigint, bands array<bigint>, "
-        + ", ".join(f"{c} bigint" for c in _SKETCH))))
+        + ", ".join(f"{c} bigint" for c in _SKETCH + _PARITY))))
     rows = described.select("id", *_SET_KEY)
     classes = scratch.save(rows.where("n_shingles > 0").groupBy(*_SET_KEY).agg(F.min("id").alias("node")))
     nodes = scratch.save(described.where("n_shingles > 0").withColumnRenamed("id", "node").join(
-        classes, ["node", *_SET_KEY], "left_semi").select("node", "bands", *_SKETCH).dropDuplicates(["node"]))
+        classes, ["node", *_SET_KEY], "left_semi").select("node", "n_shingles", "bands", *_SKETCH, *_PARITY).dropDuplicates(["node"]))
 
     banded = nodes.select("node", F.posexplode("bands").alias("band", "key"))
     rank = F.struct(F.xxhash64("node", F.col("band") % LEADER_ORDERS).alias("rank"), F.col("node").alias("node"))
     buckets = banded.groupBy("band", "key").agg(F.min(rank).alias("leader"), F.count("*").alias("members")).where("members > 1")
     members = scratch.save(banded.join(buckets, ["band", "key"]).select(
         "band", "key", "node", "members", F.col("leader.node").alias("leader")))
-    sketches = nodes.select("node", *_SKETCH)
+    sketches = nodes.select("node", "n_shingles", *_SKETCH, *_PARITY)
 
     pairs = members.where("node != leader").select(
         F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
     pairs = scratch.save(pairs.join(sketches.alias("y"), F.col("b") == F.col("y.node"))
-                         .join(sketches.alias("x"), (F.col("a") == F.col("x.node")) & _alike("x", "y")).select("a", "b"))
+                         .join(sketches.alias("x"), (F.col("a") == F.col("x.node")) & _alike("x", "y", percent)).select("a", "b"))
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(
         members.where("members > 2").select(F.col("node").alias("id"))).distinct()
     sets = scratch.save(texts.join(needed, "id", "left_semi").mapInArrow(_sets(words), f"id {kind}, shingles array<bigint>"))
@@ -190,7 +206,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     placed = scratch.save(placed.where("node != leader").join(mixed, ["band", "key"], "left_semi").join(sketches, "node"))
     rest = placed.alias("x").join(placed.alias("y"), (
         (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node"))
-        & (F.col("x.component") != F.col("y.component")) & _alike("x", "y")))
+        & (F.col("x.component") != F.col("y.component")) & _alike("x", "y", percent)))
     across = _confirm(rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct(), sets, percent, scratch)
     joined = led.unionByName(across)
     components = scratch.save(connected_components(joined, scratch))
