@@ -6,12 +6,9 @@ character); every other character, backslash included, stands for itself.
 Keyword rules are plain substrings.
 
 Rules without wildcards are tested with a byte search (``contains``);
-only wildcard rules go through ``LIKE``.  When the rule set is small enough
-to ship to every task, texts are matched against all rules in a broadcast
-nested-loop join that keeps the texts' partitioning.  Beyond that bound the
-rules are indexed by an n-gram of their longest literal run, texts are
-exploded into their n-grams, and candidates meet in an equi-join before the
-exact test.
+only wildcard rules go through ``LIKE``.  Rules are indexed by an n-gram of
+their longest literal run, texts are exploded into their n-grams, and
+candidates meet in an equi-join before the exact test, for any number of rules.
 """
 
 from __future__ import annotations
@@ -20,11 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spark_ledger.functions.patterns import like_literal
-from spark_ledger.operators.sizing import DEFAULT_BROADCAST_ROWS, fits
 
 GRAM = 3
-# Distinct lengths of wildcard-only patterns that are shipped to every task.
-MAX_WILDCARD_LENGTHS = 10_000
 
 
 def _rule_test(lowered_text: Column) -> Column:
@@ -64,8 +58,7 @@ def _tag_with_length(n: int):
 
 
 def match_patterns(texts: DataFrame, text_col: str, rules: DataFrame, pattern_col: str,
-                   wildcards: bool | str = True, how: str = "inner",
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   wildcards: bool | str = True, how: str = "inner") -> DataFrame:
     """Pairs of a ``texts`` row and a ``rules`` row whose pattern occurs in it.
 
     ``texts`` should hold distinct rows.  With ``how='left'`` a text without
@@ -77,17 +70,6 @@ def match_patterns(texts: DataFrame, text_col: str, rules: DataFrame, pattern_co
     prepared = _prepare_rules(rules.select(*rule_cols), pattern_col, wildcards)
     lowered = texts.withColumn("_lt", F.lower(F.col(text_col)))
 
-    if fits(prepared, max_broadcast_rows):
-        # Every text meets every rule here, so spread the texts over the
-        # configured shuffle width; adaptive execution would otherwise pack a
-        # few megabytes of texts into one task.
-        width = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return (
-            lowered.repartition(width, F.col(text_col))
-            .join(F.broadcast(prepared), _rule_test(F.col("_lt")), how)
-            .select(*text_cols, *rule_cols)
-        )
-
     indexed = (
         prepared.withColumn("_g", F.least(F.lit(GRAM), F.length("_anchor")))
         .withColumn("_gram", F.expr("substring(_anchor, 1, _g)"))
@@ -99,9 +81,6 @@ def match_patterns(texts: DataFrame, text_col: str, rules: DataFrame, pattern_co
         indexed.where(F.col("_g") == 0).drop("_g", "_gram")
         .withColumn("_k", F.length("_lp") - F.length(F.replace(F.col("_lp"), F.lit("_"), F.lit(""))))
     )
-    lengths_needed = free.select("_k").distinct()
-    if not fits(lengths_needed, MAX_WILDCARD_LENGTHS):
-        raise ValueError("too many distinct wildcard-only pattern lengths")
 
     lengths = sorted(r[0] for r in anchored.select("_g").distinct().collect())
     text_grams = lowered.select(
@@ -117,7 +96,7 @@ def match_patterns(texts: DataFrame, text_col: str, rules: DataFrame, pattern_co
         .select(*text_cols, *rule_cols)
     )
     by_free = (
-        lowered.join(F.broadcast(lengths_needed), F.length("_lt") >= F.col("_k"))
+        lowered.withColumn("_k", F.explode(F.sequence(F.lit(0), F.length("_lt"))))
         .join(free, "_k")
         .select(*text_cols, *rule_cols)
     )
@@ -130,27 +109,24 @@ def match_patterns(texts: DataFrame, text_col: str, rules: DataFrame, pattern_co
     return matches.unionByName(unmatched, allowMissingColumns=True)
 
 
-def vendor_matches(descriptions: DataFrame, desc_col: str, vendor_rules: DataFrame,
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def vendor_matches(descriptions: DataFrame, desc_col: str, vendor_rules: DataFrame) -> DataFrame:
     """Every distinct (category, vendor) rule whose vendor occurs in each
     description; one NULL row for a description without any."""
     rules = vendor_rules.select("category", "vendor").where(F.col("vendor").isNotNull()).distinct()
     return match_patterns(descriptions.select(desc_col), desc_col, rules, "vendor",
-                          wildcards=True, how="left", max_broadcast_rows=max_broadcast_rows)
+                          wildcards=True, how="left")
 
 
-def keyword_categories(descriptions: DataFrame, desc_col: str, keyword_rules: DataFrame,
-                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def keyword_categories(descriptions: DataFrame, desc_col: str, keyword_rules: DataFrame) -> DataFrame:
     """The category of the first declared keyword found in each description."""
     rules = keyword_rules.select("rule_order", "category", "keyword").where(F.col("keyword").isNotNull())
     matched = match_patterns(descriptions.select(desc_col), desc_col, rules, "keyword",
-                             wildcards=False, how="left", max_broadcast_rows=max_broadcast_rows)
+                             wildcards=False, how="left")
     return matched.groupBy(desc_col).agg(F.min_by("category", "rule_order").alias("category"))
 
 
 def categorize_descriptions(descriptions: DataFrame, desc_col: str, vendor_rules: DataFrame,
-                            keyword_rules: DataFrame,
-                            max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                            keyword_rules: DataFrame) -> DataFrame:
     """One category per description.
 
     The smallest (code point order) category among matching vendor rules
@@ -170,8 +146,7 @@ def categorize_descriptions(descriptions: DataFrame, desc_col: str, vendor_rules
         F.lit(False).alias("_may_wild"),
     )
     matched = match_patterns(descriptions.select(desc_col), desc_col, vendors.unionByName(keywords),
-                             "_pattern", wildcards="_may_wild", how="left",
-                             max_broadcast_rows=max_broadcast_rows)
+                             "_pattern", wildcards="_may_wild", how="left")
     rank = F.when(
         F.col("_kind").isNotNull(),
         F.struct(

@@ -2,7 +2,9 @@
 
 Rows are range-partitioned on the order and sorted within each partition;
 each partition's row count gives its starting offset, and a row's position
-is that offset plus its index inside the partition.  Only the per-partition
+is that offset plus its index inside the partition.  The ranged rows are
+checkpointed first: partition bounds come from a sample, so a second shuffle
+could draw them elsewhere than the counts assume.  Only the per-partition
 counts (one row per partition) are gathered, so the numbering scales with
 the cluster.
 """
@@ -14,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spark_ledger.session import checkpoint_dir
+
 
 def with_position(df: DataFrame, order: Sequence[Column], col: str = "position",
                   partitions: int | None = None) -> DataFrame:
@@ -30,6 +34,8 @@ def with_position(df: DataFrame, order: Sequence[Column], col: str = "position",
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33))
     )
+    checkpoint_dir(spark)
+    ranged = ranged.checkpoint()
     offsets = (
         ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("_offset", F.coalesce(

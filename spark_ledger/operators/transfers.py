@@ -20,35 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-# Up to this many distinct accounts are numbered through a literal map.
-MAX_NUMBERED_ACCOUNTS = 10_000
-
-
-def account_numbers(accounts: DataFrame, account_col: str, max_accounts: int):
-    """A column expression giving each account a number, or None when there
-    are more than ``max_accounts`` distinct accounts.
-
-    Numbers make the per-key bounds long values, which aggregate in a hash
-    map instead of a sort.  The distinct accounts (checked to be few) are
-    read once and become a literal map, so neither side needs a join.
-    """
-    found = (
-        accounts.select(F.col(account_col).alias("_acct")).where(F.col("_acct").isNotNull()).distinct()
-        .limit(max_accounts + 1).collect()
-    )
-    if len(found) > max_accounts:
-        return None
-    names = sorted(r["_acct"] for r in found)
-    if not names:
-        return lambda c: F.lit(None).cast("long")
-    numbered = F.create_map(*[x for i, name in enumerate(names) for x in (F.lit(name), F.lit(i).cast("long"))])
-    return lambda c: F.element_at(numbered, c)
-
-
 def flag_transfers(df: DataFrame, time_col: str, account_col: str, amount_col: str,
                    flag_col: str = "is_transfer", by: Sequence[str] = (),
-                   counterparts: DataFrame | None = None,
-                   max_accounts: int = MAX_NUMBERED_ACCOUNTS) -> DataFrame:
+                   counterparts: DataFrame | None = None) -> DataFrame:
     """Add a non-NULL boolean ``flag_col``; the row count is unchanged.
 
     ``by`` optionally separates owners, so rows of different owners never
@@ -58,12 +32,10 @@ def flag_transfers(df: DataFrame, time_col: str, account_col: str, amount_col: s
     scan of the lines ``df`` was derived from.
     """
     source = (df if counterparts is None else counterparts).select(*by, time_col, account_col, amount_col)
-    number = account_numbers(source, account_col, max_accounts)
-    encode = number if number is not None else (lambda c: c)
-    own = encode(F.col(account_col))
+    own = F.col(account_col)
     bounds = (
         source.where(F.col(time_col).isNotNull() & F.col(amount_col).isNotNull())
-        .select(*by, time_col, amount_col, encode(F.col(account_col)).alias("_account"))
+        .select(*by, time_col, amount_col, own.alias("_account"))
         .groupBy(*by, time_col, amount_col)
         .agg(F.min("_account").alias("_lo_account"), F.max("_account").alias("_hi_account"))
         .select(

@@ -144,7 +144,7 @@ def recategorisation_diff(staged_revolut: DataFrame, new_vendor_rules: DataFrame
     """Descriptions whose category changes under the new vendor rules."""
     stats = description_stats(staged_revolut)
     new = categorize_descriptions(stats.select("transaction_description"), "transaction_description",
-                                  new_vendor_rules, keyword_rules, max_broadcast_rows)
+                                  new_vendor_rules, keyword_rules)
     return (
         stats.join(new.withColumnRenamed("category", "new_category"), "transaction_description")
         .where(~F.col("category").eqNullSafe(F.col("new_category")))
@@ -157,7 +157,7 @@ def vendor_rule_usage(staged_revolut: DataFrame, vendor_rules: DataFrame,
     """Per rule: staged rows it matches, and rows whose final category it gave."""
     stats = description_stats(staged_revolut)
     matches = vendor_matches(stats.select("transaction_description"), "transaction_description",
-                             vendor_rules, max_broadcast_rows).where(F.col("vendor").isNotNull())
+                             vendor_rules).where(F.col("vendor").isNotNull())
     used = (
         matches.join(stats.withColumnRenamed("category", "_final"), "transaction_description")
         .groupBy("category", "vendor")

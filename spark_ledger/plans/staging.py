@@ -103,7 +103,7 @@ def stage_revolut(combined: DataFrame, vendor_rules: DataFrame, keyword_rules: D
     flagged = flagged_revolut(combined)
     descriptions = clean_completed_revolut(combined).select("transaction_description").distinct()
     categories = categorize_descriptions(descriptions, "transaction_description",
-                                         vendor_rules, keyword_rules, config.max_broadcast_rows)
+                                         vendor_rules, keyword_rules)
     return flagged.join(categories, "transaction_description", "left").select(*STAGED_REVOLUT_COLUMNS)
 
 

@@ -66,16 +66,14 @@ def _like(text, pattern):
     return re.fullmatch(".*" + regex + ".*", text.lower(), re.S) is not None
 
 
-@pytest.mark.parametrize("max_rows", [1000, 0])
-def test_pattern_matching_matches_brute_force(spark, max_rows):
+def test_pattern_matching_matches_brute_force(spark):
     rnd = random.Random(3)
     alphabet = "abcé_%\\ "
     texts = sorted({"".join(rnd.choice("abcdeé\\ ") for _ in range(rnd.randint(0, 8))) for _ in range(200)})
     patterns = sorted({"".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 4))) for _ in range(60)})
     tdf = spark.createDataFrame([(t,) for t in texts], "text string")
     pdf = spark.createDataFrame([(p,) for p in patterns], "pattern string")
-    got = sorted(tuple(r) for r in match_patterns(tdf, "text", pdf, "pattern", wildcards=True,
-                                                  max_broadcast_rows=max_rows).collect())
+    got = sorted(tuple(r) for r in match_patterns(tdf, "text", pdf, "pattern", wildcards=True).collect())
     want = sorted((t, p) for t in texts for p in patterns if _like(t, p))
     assert got == want
 
@@ -83,10 +81,15 @@ def test_pattern_matching_matches_brute_force(spark, max_rows):
 def test_pattern_matching_left_keeps_unmatched_texts(spark):
     tdf = spark.createDataFrame([("abc",), ("zzz",)], "text string")
     pdf = spark.createDataFrame([("b",)], "pattern string")
-    for max_rows in (10, 0):
-        got = sorted(tuple(r) for r in match_patterns(tdf, "text", pdf, "pattern", how="left",
-                                                      max_broadcast_rows=max_rows).collect())
-        assert got == [("abc", "b"), ("zzz", None)]
+    got = sorted(tuple(r) for r in match_patterns(tdf, "text", pdf, "pattern", how="left").collect())
+    assert got == [("abc", "b"), ("zzz", None)]
+
+
+def test_thousands_of_rules_and_wildcard_lengths(spark):
+    texts = spark.createDataFrame([("shop 1234",), ("x",)], "text string")
+    rules = [(f"shop {n}",) for n in range(5000)] + [("_" * n,) for n in range(1, 3000)]
+    got = {tuple(r) for r in match_patterns(texts, "text", spark.createDataFrame(rules, "pattern string"), "pattern").collect()}
+    assert got == ({("shop 1234", f"shop {n}") for n in (1, 12, 123, 1234)} | {("shop 1234", "_" * n) for n in range(1, 10)} | {("x", "_")})
 
 
 def test_forward_fill_carries_last_value(spark):
@@ -106,10 +109,17 @@ def test_positions_are_consecutive_in_order(spark):
     assert sorted(got) == list(zip(range(1, 501), want_ids))
 
 
-def test_transfer_flags_without_account_dictionary(spark):
-    rows = _random_moves(800, 9)
-    df = spark.createDataFrame(rows, "id int, t string, acct string, amt decimal(18,2)")
-    with_ids = {r.id: r.is_transfer for r in flag_transfers(df, "t", "acct", "amt").collect()}
-    without = {r.id: r.is_transfer for r in flag_transfers(df, "t", "acct", "amt", max_accounts=0).collect()}
-    assert with_ids == without
-    assert set(flag_transfers(df, "t", "acct", "amt").columns) == set(df.columns) | {"is_transfer"}
+def test_transfer_flags_with_thousands_of_accounts(spark):
+    rows = [(i, "t", f"account {i % 6000}", str(i % 3000 if i < 6000 else -(i % 3000))) for i in range(9000)]
+    df = spark.createDataFrame(rows, "id int, t string, acct string, amt string").withColumn("amt", F.col("amt").cast("decimal(18,2)"))
+    got = {r.id: r.is_transfer for r in flag_transfers(df, "t", "acct", "amt").collect()}
+    holders = {}
+    for _, _, account, amount in rows:
+        holders.setdefault(int(amount), set()).add(account)
+    assert got == {i: bool(holders.get(-int(amount), set()) - {account}) for i, _, account, amount in rows}
+
+
+def test_positions_on_one_unique_column_of_many_rows(spark):
+    df = spark.range(1_000_000).select(F.xxhash64("id").alias("key"), F.col("id").cast("string").alias("other"))
+    found = with_position(df, [F.asc("key")]).agg(F.min("position"), F.max("position"), F.count_distinct("position")).first()
+    assert tuple(found) == (1, 1_000_000, 1_000_000)
