@@ -37,10 +37,10 @@ def training_examples(ledger: DataFrame, sources: tuple[str, ...] = ("revolut",)
     By default only Revolut rows teach the model: their categories come from
     the vendor and keyword rules, the label space a suggestion must land in
     to become a vendor rule; the bank's own BofA labels are another
-    vocabulary.
+    vocabulary.  Rows still marked TBD teach nothing.
     """
     return (
-        ledger.where(F.col("category").isNotNull() & F.col(TEXT).isNotNull() & F.col("source").isin(*sources))
+        ledger.where((F.col("category") != "TBD") & F.col(TEXT).isNotNull() & F.col("source").isin(*sources))
         .groupBy(TEXT, "category").agg(F.count(F.lit(1)).cast("double").alias("weight"))
     )
 

@@ -9,6 +9,8 @@ partitioned by month, the month filter of the default view prunes files.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,7 +121,12 @@ def category_totals(view: DataFrame) -> DataFrame:
 
 
 def _delta(cur: Column, prev: Column) -> Column:
-    pct = F.round(F.try_divide((cur - prev) * F.lit(100), F.abs(prev)), 2)
+    # Hundredths of a percent by whole-number division, so that the quotient is rounded only once.
+    scaled = (F.abs(cur - prev) * F.lit(10000)).cast("decimal(38,2)")
+    base = F.abs(F.nullif(prev, F.lit(0))).cast("decimal(38,2)")
+    rest = scaled % base
+    hundredths = ((scaled - rest) / base).cast("decimal(36,0)") + F.when(2 * rest >= base, 1).otherwise(0)
+    pct = F.when(cur < prev, -hundredths).otherwise(hundredths) * F.lit(Decimal("0.01"))
     return (
         F.when(prev != 0, F.concat(pct.cast("decimal(38,2)").cast("string"), F.lit("%")))
         .when(cur != 0, F.lit("New"))
@@ -265,11 +272,11 @@ def currency_exposure(ledger: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_descriptions(ledger: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_distinct_descriptions(ledger: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct descriptions per month and source.
 
     Uses mergeable HLL sketches: small groups are counted exactly and large
-    ones within about 1.6% (lg_config_k=12), at constant memory per group.
+    ones within about 0.8% (lg_config_k=14), at constant memory per group.
     """
     return ledger.groupBy(_month(ledger).alias("month"), "source").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("transaction_description", lg_config_k))

@@ -4,7 +4,10 @@ import datetime as dt
 import re
 
 from spark_ledger import jobs
-from spark_ledger.plans import learning, review
+from pyspark.sql import functions as F
+
+from spark_ledger.plans import learning, reports, review
+from spark_ledger.schemas import TOTAL
 from spark_ledger.sources.tables import read_inputs
 
 
@@ -66,3 +69,15 @@ def test_recategorisation_diff_lists_only_changes(spark, small_dir):
     diff = jobs.recategorisation_diff(spark, small_dir).collect()
     assert all(r.old_category != r.new_category for r in diff)
     assert all(r.rows >= 1 for r in diff)
+
+
+def test_rows_marked_for_review_teach_nothing(spark):
+    rows = [("shop", "food", "revolut"), ("shop", "TBD", "revolut"), ("bus", None, "revolut")]
+    ledger = spark.createDataFrame(rows, "transaction_description string, category string, source string")
+    assert [tuple(r) for r in learning.training_examples(ledger).collect()] == [("shop", "food", 1.0)]
+
+
+def test_change_between_periods_is_rounded_once(spark):
+    rows = [("103174418.70", "92670246.29"), ("1.00", "3.00"), ("5.00", "0.00"), ("0.00", "0.00"), ("-100.125", "-100.00"), ("1.00005", "1.00")]
+    df = spark.createDataFrame(rows, "cur string, prev string").select(F.col("cur").cast(TOTAL), F.col("prev").cast(TOTAL))
+    assert [r[0] for r in df.select(reports._delta(F.col("cur"), F.col("prev"))).collect()] == ["11.33%", "-66.67%", "New", "N/A", "-0.13%", "0.00%"]
