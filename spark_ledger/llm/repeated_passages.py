@@ -29,7 +29,7 @@ BLOCK = 16
 #: Whole blocks in any PASSAGE bytes, however they lie.
 COMMON_BLOCKS = (PASSAGE - BLOCK + 1) // BLOCK
 #: Texts around anchors are ordered together up to about this many bytes; those of one anchor stay together.
-COLLECTION_BYTES = 8 << 20
+COLLECTION_BYTES = 1 << 20
 
 
 def anchors(data: np.ndarray, hasher: SpanHasher, start: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -167,21 +167,18 @@ def _covered_in(table: pa.Table) -> pa.RecordBatch:
 
 def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Applies ``_covered_in`` to collections of whole anchors; rows come sorted by anchor."""
-    waiting: list[pa.RecordBatch] = []
-    size = 0
+    rest: list[pa.Table] = []
     for batch in batches:
-        waiting.append(batch)
-        size += batch.nbytes
-        if size > COLLECTION_BYTES:
-            table = pa.Table.from_batches(waiting)
-            anchor = table.column("anchor").to_numpy()
-            whole = int(np.searchsorted(anchor, anchor[-1]))
-            if whole:
-                yield _covered_in(table.slice(0, whole))
-                waiting = table.slice(whole).to_batches()
-            size = sum(b.nbytes for b in waiting)
-    if sum(map(len, waiting)):
-        yield _covered_in(pa.Table.from_batches(waiting))
+        table = pa.concat_tables([*rest, pa.Table.from_batches([batch])])
+        sizes = np.append(0, np.cumsum(table.column("count").to_numpy().astype(np.int64) + PASSAGE - 1))
+        done = 0
+        for border in np.flatnonzero(np.diff(table.column("anchor").to_numpy())) + 1:
+            if sizes[border] - sizes[done] >= COLLECTION_BYTES:
+                yield _covered_in(table.slice(done, border - done))
+                done = border
+        rest = [table.slice(done)]
+    if rest and len(rest[0]):
+        yield _covered_in(rest[0])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
