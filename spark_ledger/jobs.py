@@ -15,7 +15,7 @@ from spark_ledger.operators import matching
 from spark_ledger.operators.ordering import with_position
 from spark_ledger.operators.rates import align_quotes as _align_quotes
 from spark_ledger.operators.rates import date_spine
-from spark_ledger.plans import cleansing, learning, quality, reports, review, staging
+from spark_ledger.plans import cleansing, learning, quality, reconciliation, reports, review, staging
 from spark_ledger.plans import ledger as ledger_plan
 from spark_ledger.session import checkpoint_dir, new_output_path
 from spark_ledger.sources import sinks
@@ -162,10 +162,16 @@ def build_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
-def _published_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The dashboard's default view, read from the ledger published by month."""
-    table = sinks.publish_ledger_by_month(_ledger(spark, tables_dir), new_output_path(spark, "ledger"))
-    return reports.published_default_view(table)
+def _months(i: LedgerInputs, k: int = reports.DEFAULT_MONTHS) -> DataFrame:
+    return reports.statement_months(list(_revolut_tables(i).values()), i.bofa_activity, k)
+
+
+def _default_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dashboard's default view, built from the lines of its months only."""
+    i = read_inputs(spark, tables_dir)
+    months = [row["month"] for row in _months(i).collect()]  # a handful
+    ledger = ledger_plan.build_ledger(reports.lines_of_months(i, months), DEFAULT_CONFIG)
+    return reports.filter_ledger(ledger, months)
 
 
 def _stored_ledger(spark: SparkSession, tables_dir: str, inputs: LedgerInputs | None = None) -> DataFrame:
@@ -178,11 +184,11 @@ def _stored_ledger(spark: SparkSession, tables_dir: str, inputs: LedgerInputs |
 
 
 def dashboard_default_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _published_view(spark, tables_dir)
+    return _default_view(spark, tables_dir)
 
 
 def latest_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.latest_months(_ledger(spark, tables_dir))
+    return _months(read_inputs(spark, tables_dir))
 
 
 def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,15 +196,15 @@ def filter_options(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cash_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.cash_flow(_published_view(spark, tables_dir))
+    return reports.cash_flow(_default_view(spark, tables_dir))
 
 
 def category_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.category_totals(_published_view(spark, tables_dir))
+    return reports.category_totals(_default_view(spark, tables_dir))
 
 
 def compare_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.compare_periods(_published_view(spark, tables_dir))
+    return reports.compare_periods(_default_view(spark, tables_dir))
 
 
 def spend_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,7 +244,30 @@ def approx_distinct_descriptions(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def approx_spend_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.approx_spend_quantiles(_ledger(spark, tables_dir))
+    """Proposals and ranks both read the spends, which are stored once."""
+    checkpoint_dir(spark)
+    return reports.approx_spend_quantiles(_ledger(spark, tables_dir).select("category", "amount_usd").checkpoint())
+
+
+def dashboard_from_stored_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the ledger as a table and takes every figure from that table."""
+    table = sinks.publish_ledger_by_month(_ledger(spark, tables_dir), new_output_path(spark, "ledger"))
+    return reports.dashboard(table.read())
+
+
+def recurring_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.recurring_vendors(_ledger(spark, tables_dir), _months(read_inputs(spark, tables_dir), 1))
+
+
+def ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reconciliation.ledger_reconciliation(_combined(read_inputs(spark, tables_dir)))
+
+
+def cross_bank_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = read_inputs(spark, tables_dir)
+    return reconciliation.cross_bank_transfers(
+        staging.flagged_revolut(_combined(i)), staging.stage_bofa(i.bofa_activity),
+        staging.daily_rates(spark, i.eur_usd_quotes, DEFAULT_CONFIG), DEFAULT_CONFIG)
 
 
 # ---------------------------------------------------------------- checks
@@ -251,6 +280,17 @@ def quarantine_incomplete_revolut_lines(spark: SparkSession, tables_dir: str) ->
     return table.read()
 
 
+def quarantine_failing_ledger_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the failing rows to a new quarantine table and reads it back."""
+    i = read_inputs(spark, tables_dir)
+    checkpoint_dir(spark)
+    failing = quality.quarantine_failing_ledger_inputs(
+        staging.flagged_revolut(_combined(i)).checkpoint(), staging.stage_bofa(i.bofa_activity).checkpoint(), i.eur_usd_quotes)
+    table = VersionedTable(spark, new_output_path(spark, "quarantine"))
+    table.write(failing, F.col("table_name"))
+    return table.read()
+
+
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = read_inputs(spark, tables_dir)
     return quality.check_accepted_values(_revolut_tables(i), ledger_plan.build_ledger(i, DEFAULT_CONFIG))
@@ -273,9 +313,12 @@ def check_split_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reads schemas only: the ledger's comes from tables without rows."""
     i = read_inputs(spark, tables_dir)
+    without_rows = LedgerInputs(**{name: spark.createDataFrame([], getattr(i, name).schema)
+                                   for name in LedgerInputs.__dataclass_fields__})
     schemas = {"bofa_activity": i.bofa_activity.schema,
-               "transactions": ledger_plan.build_ledger(i, DEFAULT_CONFIG).schema}
+               "transactions": ledger_plan.build_ledger(without_rows, DEFAULT_CONFIG).schema}
     declared = [("bofa_activity", c) for c in quality.BOFA_TEXT_TYPED] + [("transactions", "category")]
     return spark.createDataFrame(quality.check_column_types(schemas, declared),
                                  "table_name string, column_name string, expected string, passed boolean")
@@ -310,14 +353,15 @@ def run_ledger_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_staging_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = read_inputs(spark, tables_dir)
     combined = _combined(i)
-    staged_revolut = staging.stage_revolut(combined, i.vendor_rules, i.keyword_rules, DEFAULT_CONFIG)
-    staged_bofa = staging.stage_bofa(i.bofa_activity)
+    checkpoint_dir(spark)
+    staged_revolut = staging.stage_revolut(combined, i.vendor_rules, i.keyword_rules, DEFAULT_CONFIG).checkpoint()
+    staged_bofa = staging.stage_bofa(i.bofa_activity).checkpoint()
     rates = staging.daily_rates(spark, i.eur_usd_quotes, DEFAULT_CONFIG)
     ledger = ledger_plan.build_ledger_from_staged(spark, staged_revolut, staged_bofa, i.eur_usd_quotes,
                                                   i.category_map, DEFAULT_CONFIG)
     audit = review.category_audit(ledger, i.vendor_rules)
-    return quality.run_suites(quality.staging_suites(combined, staged_revolut, staged_bofa, rates,
-                                                     i.vendor_rules, i.category_map, audit))
+    return quality.run_suites(quality.staging_suites(combined, staged_revolut, staged_bofa, i.eur_usd_quotes,
+                                                     rates, i.vendor_rules, i.category_map, audit))
 
 
 # ---------------------------------------------------------------- review
@@ -375,8 +419,16 @@ def vendor_rule_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review.vendor_rule_usage(_staged_revolut(i), i.vendor_rules)
 
 
+def vendor_rule_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    i = read_inputs(spark, tables_dir)
+    return review.vendor_rule_conflicts(_staged_revolut(i), i.vendor_rules)
+
+
 def learned_category_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return learning.learned_category_suggestions(_ledger(spark, tables_dir))
+    """The model reads the same few columns for training and for scoring."""
+    checkpoint_dir(spark)
+    texts = _ledger(spark, tables_dir).select("source", "transaction_description", "category")
+    return learning.learned_category_suggestions(texts.checkpoint())
 
 
 # ---------------------------------------------------------------- sinks

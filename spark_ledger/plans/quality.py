@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spark_ledger.functions import try_parse_us_date
-from spark_ledger.schemas import REVOLUT_COLUMNS
+from spark_ledger.schemas import REVOLUT_COLUMNS, STAGED_BOFA_COLUMNS, STAGED_REVOLUT_COLUMNS
 
 # Revolut transaction type codes, followed by the spaced title-case
 # spellings the exports also use (all codes but ATM and REFUND).
@@ -228,6 +228,35 @@ def check_unique_quote_dates(quotes: DataFrame) -> DataFrame:
     )
 
 
+def failing_rows(df: DataFrame, table_name: str, key: str, required: list[str],
+                 empty: tuple[str, ...] = ()) -> DataFrame:
+    """Rows that fail a check, as (table_name, row_key, failed_columns).
+
+    ``required`` columns must be set, ``empty`` ones must not be, and ``key``
+    must occur once; every row that shares a repeated key fails.
+    """
+    repeated = check_unique(df, key).select(F.col(key).alias("_repeated"))
+    failed = [F.when(F.col(c).isNull(), F.lit(c)) for c in required]
+    failed += [F.when(F.col(c).isNotNull(), F.lit(c)) for c in empty]
+    failed.append(F.when(F.col("_repeated").isNotNull(), F.lit(key)))
+    names = F.array_sort(F.array_distinct(F.array_compact(F.array(*failed))))
+    return df.join(repeated, F.col(key) == F.col("_repeated"), "left").select(
+        F.lit(table_name).alias("table_name"), F.col(key).alias("row_key"), names.alias("failed_columns")
+    ).where(F.size("failed_columns") > 0)
+
+
+def quarantine_failing_ledger_inputs(revolut: DataFrame, bofa: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Staged transactions and quotes that would distort the ledger, with the
+    columns at fault.  Revolut rows need no category yet."""
+    return (
+        failing_rows(revolut, "staged_revolut", "transaction_key", [c for c in STAGED_REVOLUT_COLUMNS if c != "category"])
+        .unionByName(failing_rows(bofa, "staged_bofa", "transaction_key",
+                                  [c for c in STAGED_BOFA_COLUMNS if c not in ("split_type", *BOFA_TEXT_TYPED)],
+                                  empty=("split_type",)))
+        .unionByName(failing_rows(quotes, "quotes", "date", ["date", "close"]))
+    )
+
+
 # ---------------------------------------------------------------- suites
 
 @dataclass
@@ -348,29 +377,37 @@ def ledger_suite(ledger: DataFrame) -> TableSuite:
 
 
 def staging_suites(combined: DataFrame, staged_revolut: DataFrame, staged_bofa: DataFrame,
-                   rates: DataFrame, vendor_rules: DataFrame, category_map: DataFrame,
+                   quotes: DataFrame, rates: DataFrame, vendor_rules: DataFrame, category_map: DataFrame,
                    audit: DataFrame) -> list[TableSuite]:
     """Checks on the intermediate relations between statements and ledger."""
     in_range = ~F.col("rate").between(*RATE_RANGE)
+    completed = F.col("transaction_state") == "COMPLETED"
     return [
-        TableSuite("stg_revolut__combined", combined,
+        TableSuite("combined_revolut", combined,
                    rows={(c, "not_null"): not_null(c) for c in
                          ["transaction_type", "product", "started_date", "transaction_description",
-                          "amount", "fee", "currency", "transaction_state"]}),
-        TableSuite("stg_revolut__transactions", staged_revolut,
+                          "amount", "fee", "currency", "transaction_state"]}
+                   | {(c, "not_null_when_completed"): completed & F.col(c).isNull()
+                      for c in REVOLUT_REQUIRED_WHEN_COMPLETED}),
+        TableSuite("staged_revolut", staged_revolut,
                    rows={(c, "not_null"): not_null(c) for c in
                          ["transaction_key", "transaction_type", "product", "started_date",
                           "completed_date", "transaction_description", "amount", "fee", "currency",
                           "transaction_state", "balance", "is_transfer"]},
                    accepted={"transaction_type": [t for t in REVOLUT_TYPES if t.isupper()],
                              "transaction_state": ["COMPLETED"]},
-                   unique=["transaction_key"]),
-        TableSuite("stg_bofa__transactions", staged_bofa,
+                   unique=["transaction_key"],
+                   of_type={"category": T.StringType}),
+        TableSuite("staged_bofa", staged_bofa,
                    rows={(c, "not_null"): not_null(c) for c in
-                         ["transaction_key", "status", "category", "currency", "amount", "account_name",
-                          "transaction_date", "original_description", "is_transfer"]}
+                         ["transaction_key", "status", "category", "currency", "amount", "bank_name", "account_type",
+                          "account_name", "transaction_date", "original_description", "classification", "is_transfer"]}
                    | {("split_type", "is_null"): is_null("split_type")},
-                   unique=["transaction_key"]),
+                   unique=["transaction_key"],
+                   of_type={c: T.StringType for c in BOFA_TEXT_TYPED}),
+        TableSuite("eur_usd_quotes", quotes,
+                   rows={("date", "not_null"): not_null("date"), ("close", "not_null"): not_null("close")},
+                   unique=["date"]),
         TableSuite("fx_rates", rates,
                    rows={("transaction_date", "not_null"): not_null("transaction_date"),
                          ("rate", "not_null"): not_null("rate"),

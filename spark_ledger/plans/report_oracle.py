@@ -160,3 +160,46 @@ audit AS (
     AND transaction_description NOT IN (SELECT vendor FROM vendor_rules WHERE vendor IS NOT NULL)
 )
 SELECT row_number() OVER (ORDER BY category, vendor) AS position, category, vendor FROM audit"""
+
+RECURRING_VENDORS_SQL = LEDGER_CTES + f""",
+paid AS (
+  SELECT source, transaction_description, {_MONTH} AS month, count(*) AS n, -sum(amount_usd) AS spend
+  FROM ledger WHERE amount_usd < 0 AND NOT is_transfer AND transaction_date IS NOT NULL GROUP BY ALL
+),
+marked AS (
+  SELECT *, year(month) * 12 + month(month)
+            - row_number() OVER (PARTITION BY source, transaction_description ORDER BY month) AS run
+  FROM paid
+)
+SELECT source, transaction_description, min(month) AS first_month, max(month) AS last_month, count(*) AS months,
+       sum(n) AS transactions, sum(spend) AS spend, max(month) = (SELECT max({_MONTH}) FROM ledger) AS ongoing
+FROM marked GROUP BY source, transaction_description, run HAVING count(*) >= 3"""
+
+DASHBOARD_FROM_STORED_LEDGER_SQL = LEDGER_CTES + """,
+picked AS (
+  SELECT * FROM ledger WHERE transaction_date IS NOT NULL AND account_name IS NOT NULL AND category IS NOT NULL
+),
+grains AS (SELECT * FROM (VALUES ('month', 1), ('quarter', 3), ('year', 12)) g(grain, step)),
+periods AS (
+  SELECT grain, unnest([0, 1]) AS back, step,
+         (SELECT max(CAST(date_trunc(grain, transaction_date) AS DATE)) FROM picked) AS latest FROM grains
+),
+starts AS (SELECT grain, back, CAST(latest - to_months(CAST(back * step AS INTEGER)) AS DATE) AS start FROM periods),
+sums AS (
+  SELECT grain, back, start, coalesce((SELECT sum(amount_usd) FROM picked
+    WHERE CAST(date_trunc(grain, transaction_date) AS DATE) = start), 0) AS total FROM starts
+)
+SELECT 'flow' AS section, 'inflows' AS item, coalesce(sum(amount_usd) FILTER (WHERE amount_usd > 0), 0) AS total,
+       CAST(NULL AS VARCHAR) AS delta FROM picked
+UNION ALL SELECT 'flow', 'outflows', coalesce(sum(amount_usd) FILTER (WHERE amount_usd < 0), 0), NULL FROM picked
+UNION ALL SELECT 'flow', 'net_flow', coalesce(sum(amount_usd), 0), NULL FROM picked
+UNION ALL SELECT 'category', category, coalesce(sum(amount_usd), 0), NULL FROM picked GROUP BY category
+UNION ALL
+SELECT c.grain,
+  CASE c.grain WHEN 'month' THEN strftime(c.start, '%Y-%m')
+       WHEN 'quarter' THEN strftime(c.start, '%Y') || 'Q' || quarter(c.start) ELSE strftime(c.start, '%Y') END,
+  c.total,
+  CASE WHEN c.back = 1 THEN NULL
+       WHEN p.total <> 0 THEN CAST(round(CAST((c.total - p.total) * 100 AS DECIMAL(38,10)) / abs(p.total), 2) AS DECIMAL(38,2)) || '%'
+       WHEN c.total <> 0 THEN 'New' ELSE 'N/A' END
+FROM sums c JOIN sums p ON p.grain = c.grain AND p.back = 1"""

@@ -3,8 +3,8 @@ and whole-ledger analytics.
 
 All of them aggregate before anything leaves the executors: grouped sums
 combine map-side, top-k uses a distributed take-ordered, and positions are
-numbered without gathering rows into one task.  On a ledger published
-partitioned by month, the month filter of the default view prunes files.
+numbered without gathering rows into one task.  The default view needs only
+the statement lines of its months.
 """
 
 from __future__ import annotations
@@ -14,10 +14,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spark_ledger.functions import month_label, month_start, period_label, period_start
+from spark_ledger.functions import (
+    date_of_timestamp_text, month_label, month_start, parse_us_date, period_label, period_start)
 from spark_ledger.functions.dates import GRAINS
 from spark_ledger.operators.ordering import with_position
 from spark_ledger.operators.sizing import broadcast_if_small
+from spark_ledger.plans.staging import COMPLETED
 from spark_ledger.schemas import TOTAL
 
 DEFAULT_MONTHS = 3
@@ -71,19 +73,28 @@ def filter_ledger(ledger: DataFrame, months: DataFrame | list | None = None, acc
     return rows.select(*ledger.columns, "month")
 
 
-def dashboard_default_view(ledger: DataFrame, k: int = DEFAULT_MONTHS) -> DataFrame:
-    return filter_ledger(ledger, k=k)
+def statement_months(revolut: list[DataFrame], bofa: DataFrame, k: int = DEFAULT_MONTHS) -> DataFrame:
+    """The months that ``latest_months`` gives for the ledger of these
+    statements, read from their date columns alone."""
+    dates = bofa.select(parse_us_date("date").alias("transaction_date"))
+    for lines in revolut:
+        dates = dates.unionByName(lines.where(F.col("state") == COMPLETED).select(
+            date_of_timestamp_text("completed_date").alias("transaction_date")))
+    return latest_months(dates, k)
 
 
-def published_default_view(table, k: int = DEFAULT_MONTHS) -> DataFrame:
-    """The default view read from a ledger published by month.
+def lines_of_months(inputs, months: list):
+    """The inputs with only those statement lines that make ledger rows of the
+    given months.  Keys, duplicate numbers and transfer flags depend on lines
+    of the same day only, so these rows are the same as in the whole ledger."""
+    within = lambda date: month_start(date).isin(months) if months else F.lit(False)
+    revolut = {name: getattr(inputs, name).where((F.col("state") == COMPLETED) & within(date_of_timestamp_text("completed_date")))
+               for name in ("revolut_personal", "revolut_spouse", "revolut_joint")}
+    return inputs.replace(bofa_activity=inputs.bofa_activity.where(within(parse_us_date("date"))), **revolut)
 
-    The latest months come from the table's partition list, so no data is
-    scanned to find them, and only those months' files are read.
-    """
-    months = sorted((p for p in table.partitions() if p is not None), reverse=True)[:k]
-    rows = table.read(parts=months).withColumn("month", month_start(F.col("transaction_date")))
-    return rows.where(F.col("account_name").isNotNull() & F.col("category").isNotNull())
+
+def dashboard_default_view(ledger: DataFrame, k: int = DEFAULT_MONTHS) -> DataFrame:
+    return filter_ledger(ledger, k=k)
 
 
 def filter_options(ledger: DataFrame) -> DataFrame:
@@ -147,17 +158,13 @@ def compare_periods(view: DataFrame, grains: tuple[str, ...] = ("month", "quarte
         .agg(_sum0(F.col("amount_usd")).alias("total"))
     )
     steps = F.create_map(*[x for g in grains for x in (F.lit(g), F.lit(GRAINS[g][0]))])
-    latest = (
-        totals.groupBy("grain").agg(F.max("start").alias("current_start"))
-        .withColumn("previous_start", F.add_months("current_start", -steps[F.col("grain")]))
-    )
-    cur = totals.select("grain", F.col("start").alias("current_start"), F.col("total").alias("current_total"))
-    prev = totals.select("grain", F.col("start").alias("previous_start"), F.col("total").alias("previous_total"))
+    latest = F.max("start").over(Window.partitionBy("grain"))  # over one row per period
+    total_of = lambda start: _sum0(F.when(F.col("start") == F.col(start), F.col("total")))
     joined = (
-        latest.join(cur, ["grain", "current_start"], "left")
-        .join(prev, ["grain", "previous_start"], "left")
-        .withColumn("current_total", F.coalesce("current_total", F.lit(0)).cast(TOTAL))
-        .withColumn("previous_total", F.coalesce("previous_total", F.lit(0)).cast(TOTAL))
+        totals.withColumn("current_start", latest)
+        .withColumn("previous_start", F.add_months("current_start", -steps[F.col("grain")]))
+        .groupBy("grain", "current_start", "previous_start")
+        .agg(total_of("current_start").alias("current_total"), total_of("previous_start").alias("previous_total"))
     )
     label = F.lit(None).cast("string")
     prev_label = F.lit(None).cast("string")
@@ -174,30 +181,69 @@ def compare_periods(view: DataFrame, grains: tuple[str, ...] = ("month", "quarte
     )
 
 
+def dashboard(ledger: DataFrame) -> DataFrame:
+    """Every figure of the dashboard with all months, accounts and categories
+    selected, one row per section and item: flows, category totals, and the
+    latest month, quarter and year beside the period before.
+
+    Scans the ledger once per kind of figure; give it a stored table.
+    """
+    view = ledger.where(F.col("transaction_date").isNotNull() & F.col("account_name").isNotNull()
+                        & F.col("category").isNotNull()).select("transaction_date", "category", "amount_usd")
+    no_delta = F.lit(None).cast("string").alias("delta")
+    flows = cash_flow(view).unpivot([], ["inflows", "outflows", "net_flow"], "item", "total").select(
+        F.lit("flow").alias("section"), "item", "total", no_delta)
+    categories = view.groupBy("category").agg(_sum0(F.col("amount_usd")).alias("total")).select(
+        F.lit("category").alias("section"), F.col("category").alias("item"), "total", no_delta)
+    periods = compare_periods(view).select(F.col("grain").alias("section"), F.inline(F.array(
+        F.struct(F.col("current_period").alias("item"), F.col("current_total").alias("total"), F.col("delta").alias("delta")),
+        F.struct(F.col("previous_period").alias("item"), F.col("previous_total").alias("total"), no_delta))))
+    return flows.unionByName(categories).unionByName(periods)
+
+
+def recurring_vendors(ledger: DataFrame, last_month: DataFrame | None = None, least_months: int = 3) -> DataFrame:
+    """Vendors paid in ``least_months`` or more months in a row, with what they
+    cost; a vendor that paused has a row for each run of months.
+
+    ``last_month`` has the latest month with ledger rows in its column
+    ``month``; a run that reaches it is ongoing.  By default it is looked up in
+    the ledger.  Payments are added up per month before runs are formed.
+    """
+    payments = ledger.where((F.col("amount_usd") < 0) & ~F.col("is_transfer") & F.col("transaction_date").isNotNull())
+    vendor = ["source", "transaction_description"]
+    months = payments.groupBy(*vendor, _month(ledger).alias("month")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("amount_usd").alias("usd"))
+    number = F.row_number().over(Window.partitionBy(*vendor).orderBy("month"))
+    runs = months.withColumn("_run", F.add_months("month", -number)).groupBy(*vendor, "_run").agg(
+        F.min("month").alias("first_month"), F.max("month").alias("last_month"),
+        F.count(F.lit(1)).cast("int").alias("months"), F.sum("transactions").alias("transactions"),
+        (-F.sum("usd")).cast(TOTAL).alias("spend")).where(F.col("months") >= least_months)
+    latest = latest_months(ledger, 1) if last_month is None else last_month
+    ongoing = latest.select(F.col("month").alias("last_month"), F.lit(True).alias("_ongoing"))
+    return runs.join(F.broadcast(ongoing), "last_month", "left").select(
+        *vendor, "first_month", "last_month", "months", "transactions", "spend",
+        F.coalesce("_ongoing", F.lit(False)).alias("ongoing"))
+
+
 def spend_over_time(ledger: DataFrame) -> DataFrame:
     """Monthly spend beside the previous month and the same month a year
     earlier, over the whole ledger.
 
-    One aggregation: each row adds its spend to its own month, to the next
-    month's previous spend and to the year-later month's year-ago spend;
-    months without ledger rows of their own are then dropped.
+    Spend is added up per month first; each monthly total then counts for its
+    own month, for the next one and for the month a year later.  Months
+    without ledger rows of their own are dropped.  Undated rows form a row
+    with a null month and nothing to compare with.
     """
     usd = F.col("amount_usd")
-    spend = F.when(usd < 0, -usd)
-    month = _month(ledger)
-    roles = F.explode(F.filter(F.array(
-        F.struct(month.alias("m"), F.lit(0).alias("role")),
-        F.struct(F.add_months(month, 1).alias("m"), F.lit(1).alias("role")),
-        F.struct(F.add_months(month, 12).alias("m"), F.lit(12).alias("role")),
-    ), lambda r: (r["role"] == 0) | r["m"].isNotNull()))
-    per_role = ledger.select(roles.alias("r"), spend.alias("spend"))
-    by_month = per_role.groupBy(F.col("r.m").alias("month")).agg(
-        F.count_if(F.col("r.role") == 0).alias("_own_rows"),
-        _sum0(F.when(F.col("r.role") == 0, F.col("spend"))).alias("spend"),
-        _sum0(F.when(F.col("r.role") == 1, F.col("spend"))).alias("previous_spend"),
-        _sum0(F.when(F.col("r.role") == 12, F.col("spend"))).alias("year_ago_spend"),
-    )
-    return by_month.where(F.col("_own_rows") > 0).select("month", "spend", "previous_spend", "year_ago_spend")
+    monthly = ledger.groupBy(_month(ledger).alias("month")).agg(_sum0(F.when(usd < 0, -usd)).alias("spend"))
+    uses = F.explode(F.filter(F.array(*[
+        F.struct(F.add_months("month", later).alias("month"), F.lit(later).alias("later")) for later in (0, 1, 12)
+    ]), lambda use: (use["later"] == 0) | use["month"].isNotNull()))
+    spend_of = lambda later: _sum0(F.when(F.col("use.later") == later, F.col("spend")))
+    by_month = monthly.select(uses.alias("use"), "spend").groupBy(F.col("use.month").alias("month")).agg(
+        F.count_if(F.col("use.later") == 0).alias("_own"), spend_of(0).alias("spend"),
+        spend_of(1).alias("previous_spend"), spend_of(12).alias("year_ago_spend"))
+    return by_month.where(F.col("_own") > 0).drop("_own")
 
 
 def top_vendors(ledger: DataFrame, k: int = DEFAULT_TOP_VENDORS) -> DataFrame:

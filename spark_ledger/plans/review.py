@@ -11,11 +11,11 @@ always the ledger's descriptions, which are made distinct before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spark_ledger.functions import tokens
-from spark_ledger.operators.matching import categorize_descriptions, vendor_matches
+from spark_ledger.operators.matching import categorize_descriptions, match_patterns, vendor_matches
 from spark_ledger.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
 
 TBD = "TBD"
@@ -170,3 +170,30 @@ def vendor_rule_usage(staged_revolut: DataFrame, vendor_rules: DataFrame,
                 F.coalesce("matched", F.lit(0)).cast("bigint").alias("matched"),
                 F.coalesce("decided", F.lit(0)).cast("bigint").alias("decided"))
     )
+
+
+def vendor_rule_conflicts(staged_revolut: DataFrame, vendor_rules: DataFrame) -> DataFrame:
+    """Vendor patterns listed under several categories, one row per category.
+
+    Patterns are compared in lower case and categories exactly.  ``matched``
+    counts the staged rows the pattern matches, ``takes_now`` those that have
+    this category today, and ``would_take`` those that would have it if the
+    pattern were listed under this category alone.
+    """
+    rules = vendor_rules.where(F.col("vendor").isNotNull()).select(
+        F.lower("vendor").alias("vendor"), F.col("category").alias("listed")).distinct()
+    patterns = rules.groupBy("vendor").agg(F.min("listed").alias("smallest"), F.count("listed").alias("categories"))
+    stats = description_stats(staged_revolut)
+    found = match_patterns(stats, "transaction_description", patterns, "vendor")
+    # What a text's other patterns give: its best pattern looks at the next one, all others at the best.
+    ranked = Window.partitionBy("transaction_description").orderBy("smallest", "vendor")
+    others = found.withColumn("other", F.when(
+        F.row_number().over(ranked) == 1, F.lead("smallest").over(ranked)).otherwise(F.first("smallest").over(ranked)))
+    usage = others.where("categories > 1").groupBy("vendor", "category", "other").agg(F.sum("rows").alias("rows"))
+    conflicts = rules.join(patterns.where("categories > 1"), "vendor", "left_semi")
+    count = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0)).cast("bigint")
+    return conflicts.join(usage, "vendor", "left").groupBy("vendor", "listed").agg(
+        count(F.lit(True)).alias("matched"),
+        count(F.col("category") == F.col("listed")).alias("takes_now"),
+        count(F.col("other").isNull() | (F.col("listed") <= F.col("other"))).alias("would_take"),
+    ).select("vendor", F.col("listed").alias("category"), "matched", "takes_now", "would_take")

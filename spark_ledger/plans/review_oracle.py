@@ -92,3 +92,18 @@ new_cat AS (
 )
 SELECT transaction_description, old_category, new_category, n AS rows FROM new_cat
 WHERE old_category IS DISTINCT FROM new_category"""
+
+VENDOR_RULE_CONFLICTS_SQL = LEDGER_CTES + """,
+rules AS (SELECT DISTINCT lower(vendor) AS vendor, category FROM vendor_rules WHERE vendor IS NOT NULL),
+clashing AS (SELECT vendor FROM rules GROUP BY vendor HAVING count(*) > 1),
+per_desc AS (SELECT transaction_description AS d, count(*) AS n, min(category) AS now FROM staged_revolut GROUP BY 1),
+hits AS (
+  SELECT c.vendor, p.d, p.n, p.now,
+         (SELECT min(r.category) FROM rules r WHERE r.vendor <> c.vendor AND lower(p.d) LIKE '%' || r.vendor || '%') AS other
+  FROM clashing c JOIN per_desc p ON lower(p.d) LIKE '%' || c.vendor || '%'
+)
+SELECT r.vendor, r.category, coalesce(sum(h.n), 0) AS matched,
+       coalesce(sum(h.n) FILTER (WHERE h.now = r.category), 0) AS takes_now,
+       coalesce(sum(h.n) FILTER (WHERE h.other IS NULL OR r.category <= h.other), 0) AS would_take
+FROM rules r JOIN clashing USING (vendor) LEFT JOIN hits h ON h.vendor = r.vendor
+GROUP BY r.vendor, r.category"""

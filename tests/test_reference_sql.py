@@ -4,16 +4,19 @@ import pytest
 from helpers import assert_same_rows, duckdb_rows
 
 from spark_ledger import jobs
-from spark_ledger.plans import ledger_oracle, quality_oracle, report_oracle, review_oracle, staging_oracle
+from spark_ledger.plans import (
+    ledger_oracle, quality_oracle, reconciliation_oracle, report_oracle, review_oracle, staging_oracle)
 
 ODD_CASES = {"build_ledger", "stage_revolut", "stage_bofa", "daily_rates", "bofa_transaction_keys",
              "revolut_duplicate_lines", "vendor_matches", "category_audit", "compare_periods",
              "quarantine_incomplete_revolut_lines", "check_duplicate_keys", "order_statement",
-             "suggest_categories", "vendor_review_cycle", "vendor_rule_usage"}
+             "suggest_categories", "vendor_review_cycle", "vendor_rule_usage", "vendor_rule_conflicts",
+             "ledger_reconciliation", "cross_bank_transfers", "recurring_vendors", "dashboard_from_stored_ledger",
+             "dashboard_default_view", "latest_months", "spend_over_time"}
 
 
 def _cases():
-    for module in (ledger_oracle, staging_oracle, report_oracle, quality_oracle, review_oracle):
+    for module in (ledger_oracle, staging_oracle, report_oracle, quality_oracle, review_oracle, reconciliation_oracle):
         for name in sorted(dir(module)):
             if name.endswith("_SQL") and not name.startswith("_"):
                 yield name[:-4].lower(), getattr(module, name)
