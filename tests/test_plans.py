@@ -18,10 +18,9 @@ def test_no_python_rows_and_no_cartesian_products(spark, small_dir, job):
         assert forbidden not in plan
 
 
-def test_nested_loops_only_match_rules(spark, small_dir):
+def test_the_ledger_needs_no_nested_loops(spark, small_dir):
     plan = jobs.build_ledger(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
-    loops = [line for line in plan.splitlines() if "BroadcastNestedLoopJoin" in line]
-    assert loops and all("like" in line.lower() or "contains" in line.lower() for line in loops)
+    assert "NestedLoopJoin" not in plan
 
 
 def test_state_filter_reaches_the_scan(spark, small_dir):
