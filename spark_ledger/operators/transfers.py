@@ -6,8 +6,9 @@ matches zero.
 
 Instead of a self-join, which is quadratic when many rows share an instant
 and amount, the rows are first reduced to the smallest and largest account
-per (instant, amount).  That reduction combines map-side, so a hot instant
-costs nothing extra.  Each row then looks up the bounds of its opposite
+number per (instant, amount), where an account's number is a 64-bit hash of its
+name.  Numbers, unlike text, are reduced in a hash aggregation; it combines
+map-side, so a hot instant costs nothing extra.  Each row then looks up the bounds of its opposite
 amount with an equi-join whose other side has one row per key; a skewed
 key on the row side is split by adaptive execution.
 """
@@ -16,10 +17,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _account_number(account: Column) -> Column:
+    """The same number for the same account; NULL for none."""
+    return F.when(account.isNotNull(), F.xxhash64(account.cast("string")))
+
+
 def flag_transfers(df: DataFrame, time_col: str, account_col: str, amount_col: str,
                    flag_col: str = "is_transfer", by: Sequence[str] = (),
                    counterparts: DataFrame | None = None) -> DataFrame:
@@ -32,7 +38,7 @@ def flag_transfers(df: DataFrame, time_col: str, account_col: str, amount_col: s
     scan of the lines ``df`` was derived from.
     """
     source = (df if counterparts is None else counterparts).select(*by, time_col, account_col, amount_col)
-    own = F.col(account_col)
+    own = _account_number(F.col(account_col))
     bounds = (
         source.where(F.col(time_col).isNotNull() & F.col(amount_col).isNotNull())
         .select(*by, time_col, amount_col, own.alias("_account"))
