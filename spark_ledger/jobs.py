@@ -15,7 +15,7 @@ from spark_ledger.operators import matching
 from spark_ledger.operators.ordering import with_position
 from spark_ledger.operators.rates import align_quotes as _align_quotes
 from spark_ledger.operators.rates import date_spine
-from spark_ledger.plans import cleansing, learning, quality, reconciliation, reports, review, staging
+from spark_ledger.plans import cleansing, learning, quality, reconciliation, reports, review, spellings, staging
 from spark_ledger.plans import ledger as ledger_plan
 from spark_ledger.session import checkpoint_dir, new_output_path
 from spark_ledger.sources import sinks
@@ -371,6 +371,11 @@ def unmapped_vendors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return review.unmapped_vendors(ledger_plan.build_ledger(i, DEFAULT_CONFIG), i.vendor_rules)
 
 
+def merge_vendor_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spellings of one merchant among the uncategorised vendors, with the decision that settles them."""
+    return spellings.merge_vendor_spellings(unmapped_vendors(spark, tables_dir), read_inputs(spark, tables_dir).review_decisions)
+
+
 def category_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     i = read_inputs(spark, tables_dir)
     return review.category_audit(ledger_plan.build_ledger(i, DEFAULT_CONFIG), i.vendor_rules)

@@ -107,3 +107,22 @@ SELECT r.vendor, r.category, coalesce(sum(h.n), 0) AS matched,
        coalesce(sum(h.n) FILTER (WHERE h.other IS NULL OR r.category <= h.other), 0) AS would_take
 FROM rules r JOIN clashing USING (vendor) LEFT JOIN hits h ON h.vendor = r.vendor
 GROUP BY r.vendor, r.category"""
+
+MERGE_VENDOR_SPELLINGS_SQL = "WITH RECURSIVE" + _AUDIT.strip()[len("WITH"):] + r""",
+spelled AS (
+  SELECT vendor, list_filter(t_tokens, lambda t: NOT regexp_matches(t, '\pN')) AS words
+  FROM tbd WHERE vendor NOT IN (SELECT vendor FROM vendor_rules WHERE vendor IS NOT NULL)
+),
+linked AS (
+  SELECT a.vendor AS a, b.vendor AS b FROM spelled a JOIN spelled b ON a.vendor = b.vendor
+    OR (len(list_intersect(a.words, b.words)) > 0
+        AND 5 * len(list_intersect(a.words, b.words)) >= 3 * (len(a.words) + len(b.words) - len(list_intersect(a.words, b.words))))
+),
+reached AS (SELECT a, b FROM linked UNION SELECT r.a, l.b FROM reached r JOIN linked l ON l.a = r.b),
+merchants AS (SELECT a AS vendor, min(b) AS merchant, count(*) AS vendors FROM reached GROUP BY a),
+settled AS (
+  SELECT m.merchant, d.category, row_number() OVER (PARTITION BY m.merchant ORDER BY d.decided_at DESC, d.category) AS place
+  FROM merchants m JOIN review_decisions d ON d.vendor = m.vendor
+)
+SELECT m.vendor, m.merchant, m.vendors, coalesce(s.category, 'TBD') AS category
+FROM merchants m LEFT JOIN settled s ON s.merchant = m.merchant AND s.place = 1"""

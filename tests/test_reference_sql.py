@@ -10,7 +10,7 @@ from spark_ledger.plans import (
 ODD_CASES = {"build_ledger", "stage_revolut", "stage_bofa", "daily_rates", "bofa_transaction_keys",
              "revolut_duplicate_lines", "vendor_matches", "category_audit", "compare_periods",
              "quarantine_incomplete_revolut_lines", "check_duplicate_keys", "order_statement",
-             "suggest_categories", "vendor_review_cycle", "vendor_rule_usage", "vendor_rule_conflicts",
+             "suggest_categories", "merge_vendor_spellings", "vendor_review_cycle", "vendor_rule_usage", "vendor_rule_conflicts",
              "ledger_reconciliation", "cross_bank_transfers", "recurring_vendors", "dashboard_from_stored_ledger",
              "dashboard_default_view", "latest_months", "spend_over_time"}
 

@@ -1,12 +1,13 @@
 """Vendor review loop and learned suggestions."""
 
 import datetime as dt
+import random
 import re
 
 from spark_ledger import jobs
 from pyspark.sql import functions as F
 
-from spark_ledger.plans import learning, reports, review
+from spark_ledger.plans import learning, reports, review, spellings
 from spark_ledger.schemas import TOTAL
 from spark_ledger.sources.tables import read_inputs
 
@@ -81,3 +82,25 @@ def test_change_between_periods_is_rounded_once(spark):
     rows = [("103174418.70", "92670246.29"), ("1.00", "3.00"), ("5.00", "0.00"), ("0.00", "0.00"), ("-100.125", "-100.00"), ("1.00005", "1.00")]
     df = spark.createDataFrame(rows, "cur string, prev string").select(F.col("cur").cast(TOTAL), F.col("prev").cast(TOTAL))
     assert [r[0] for r in df.select(reports._delta(F.col("cur"), F.col("prev"))).collect()] == ["11.33%", "-66.67%", "New", "N/A", "-0.13%", "0.00%"]
+
+
+def test_spellings_of_one_merchant_share_the_latest_decision(spark):
+    # Made-up vendors and review decisions.
+    groups = [["ALFA Coffee, Main St 12", "alfa coffee main st", "Main st. alfa COFFEE 7", "alfa coffee main"],
+              ["beta", "Beta 2"], ["beta books"], ["123"], ["--"], ["gamma one two", "gamma one two three", "one two three gamma four five"]]
+    vendors = spark.createDataFrame([(v,) for g in groups for v in g] + [(None,), ("beta",)], "vendor string")
+    decisions = spark.createDataFrame([
+        ("alfa coffee main", "food", dt.datetime(2024, 1, 1)), ("alfa coffee main st", "rent", dt.datetime(2024, 2, 1)),
+        ("alfa coffee main", "gifts", dt.datetime(2024, 2, 1)), ("Beta", "food", dt.datetime(2024, 2, 1)), (None, "food", dt.datetime(2024, 2, 1)),
+    ], "vendor string, category string, decided_at timestamp")
+    got = sorted(tuple(r) for r in spellings.merge_vendor_spellings(vendors, decisions).collect())
+    assert got == sorted((v, min(g), len(g), "gifts" if "alfa coffee main" in g else "TBD") for g in groups for v in g)
+    assert spellings.merge_vendor_spellings(vendors.limit(0), decisions).count() == 0
+
+
+def test_similar_word_sets_match_brute_force(spark):
+    rng = random.Random(3)
+    sets = {f"v{i:03}": words for i, words in enumerate({tuple(sorted(rng.sample("abcdefgh", rng.randint(1, 6)))) for _ in range(150)})}
+    got = {(r.a, r.b) for r in spellings.similar_word_sets(spark.createDataFrame(
+        [(n, list(w)) for n, w in sets.items()], "node string, words array<string>")).collect()}
+    assert got == {(a, b) for a in sets for b in sets if a < b and 5 * len({*sets[a]} & {*sets[b]}) >= 3 * len({*sets[a]} | {*sets[b]})}
