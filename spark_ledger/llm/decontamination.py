@@ -2,11 +2,10 @@
 
 Texts are compared as word sequences; a passage may differ from an item by
 one edited word in five.  A passage with so few edits leaves at least one run
-of the item's words intact, so item-sized windows are laid where a document
-holds such a run.  Each window and its item are embedded by random walks (CGK)
-that turn a small edit distance into a small Hamming distance.  Windows that
-agree with the item in one of many small samples of positions are verified by
-their exact edit distance.
+of the item's words intact, so windows are laid where a document holds such a
+run, wide enough for any passage around it.  Windows that lack too many of the
+item's words are left out, which loses no passage, and all others are verified
+by their exact edit distance.
 """
 
 from __future__ import annotations
@@ -24,11 +23,8 @@ from spark_ledger.llm.text_arrays import ALPHANUMERIC, LOWER, Block, SpanHasher,
 
 #: Items per pass over the documents; larger sets take several passes.
 ITEMS_PER_PASS = 20_000
-WALKS = 6
-SAMPLES_PER_WALK = 20
-SAMPLE_POSITIONS = 3
-#: Windows that are embedded or verified together.
-WINDOWS = 1 << 14
+#: Words of windows that are compared together.
+WINDOW_WORDS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -58,38 +54,13 @@ def _runs(words: np.ndarray, length: int) -> np.ndarray:
     return mix(runs)
 
 
-def embed(windows: np.ndarray, walk: int) -> np.ndarray:
-    """The CGK embedding of rows of word hashes.
-
-    At each step a row writes the word it stands on and moves on by one word
-    or stays, as a random bit for this step and word tells.  Rows that differ
-    by an insertion or deletion fall into step again soon after it.
-    """
-    rows, width = windows.shape
-    padded = np.concatenate([windows, np.zeros((rows, 1), np.uint64)], axis=1)
-    written = np.empty((rows, 2 * width), np.uint64)
-    at, every = np.zeros(rows, np.int64), np.arange(rows)
-    for step in range(2 * width):
-        word = written[:, step] = padded[every, at]
-        coin = ((word ^ np.uint64(0xD1B54A32D192ED03 * (walk + 1) & (1 << 64) - 1)) * np.uint64(2 * int(_STEPS[step % len(_STEPS)]) + 1)) >> np.uint64(63)
-        at = np.minimum(at + coin.astype(np.int64), width)
-    return written
-
-
-_STEPS = np.random.default_rng(41).integers(1 << 61, 1 << 62, 509, dtype=np.uint64)
-
-
-def _agree(windows: np.ndarray, items: np.ndarray) -> np.ndarray:
-    """Which windows share one of the position samples with the item beside them."""
-    found = (windows == items).all(axis=1)  # these agree in every sample
-    rest = np.flatnonzero(~found)
-    if len(rest):
-        rng = np.random.default_rng(windows.shape[1])
-        for walk in range(WALKS):
-            same = embed(windows[rest], walk) == embed(items[rest], walk)
-            for _ in range(SAMPLES_PER_WALK):
-                found[rest] |= same[:, rng.integers(0, same.shape[1], SAMPLE_POSITIONS)].all(axis=1)
-    return found
+def _words_held(regions: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """For each row, how many of its item's words its region holds, or a few
+    more: words are told apart by their lowest bits only."""
+    slots = 1 << (8 * regions.shape[1]).bit_length()
+    held = np.zeros((len(regions), slots), bool)
+    np.put_along_axis(held, (regions & np.uint64(slots - 1)).astype(np.int64), True, axis=1)
+    return np.take_along_axis(held, (items & np.uint64(slots - 1)).astype(np.int64), axis=1).sum(axis=1)
 
 
 def edit_distances(regions: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -144,12 +115,13 @@ class Finder:
         for size in np.unique(sizes):
             alike = windows[sizes == size]
             edits = self._items[alike[0, 0]].edits
-            for part in range(0, len(alike), WINDOWS):
-                numbers, starts, texts = alike[part:part + WINDOWS].T
+            together = max(WINDOW_WORDS // int(size + 2 * edits), 1)
+            for part in range(0, len(alike), together):
+                numbers, starts, texts = alike[part:part + together].T
                 wanted = np.stack([self._items[n].words for n in numbers])
-                agreed = np.flatnonzero(_agree(self._cut(words, first, texts, starts, size), wanted))
-                regions = self._cut(words, first, texts[agreed], starts[agreed] - edits, size + 2 * edits)
-                for at, cost in zip(agreed, edit_distances(regions, wanted[agreed])):
+                regions = self._cut(words, first, texts, starts - edits, size + 2 * edits)
+                likely = np.flatnonzero(_words_held(regions, wanted) >= size - edits)
+                for at, cost in zip(likely, edit_distances(regions[likely], wanted[likely])):
                     if cost <= edits:
                         key, value = (int(texts[at]), int(numbers[at])), (int(cost), int(max(starts[at] - first[texts[at]], 0)))
                         best[key] = min(best.get(key, value), value)

@@ -27,6 +27,19 @@ def test_edited_benchmark_passages_are_found(spark):
     assert find_benchmark_passages(odd_documents(spark), benchmark.limit(0)).count() == 0
 
 
+def test_passages_of_long_items_are_found_whatever_the_edits(spark):
+    rng, items, docs = random.Random(3), [], []
+    for i in range(60):
+        size, kind = (100, 200)[i % 2], ("substitute", "insert", "delete")[i % 3]
+        items.append((i, prose(1000 + i, size)))
+        words = items[-1][1].split()
+        for at in sorted(rng.sample(range(size), size // 5), reverse=True):
+            words[at:at + 1] = {"substitute": ["changed"], "insert": ["added", words[at]], "delete": []}[kind]
+        docs.append((i, " ".join([prose(2000 + i, 50), *words, prose(3000 + i, 50)])))
+    found = find_benchmark_passages(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.id, r.item_id) for r in found.collect()) == [(i, i) for i in range(60)]
+
+
 def test_license_templates_accept_only_their_wording(spark):
     texts = ["Released under the MIT License.", "GNU General Public License, either version 3 of the License, or (at your option) any later version",
              "GNU General Private License version 3", "Copyright (c) 2024 Some Body. All rights reserved", "Under the\nMIT\nlicense; CC BY-NC 4.0"]
