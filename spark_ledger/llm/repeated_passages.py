@@ -8,6 +8,10 @@ by column: each round puts one more symbol in front of every text and updates
 the Burrows-Wheeler transform and the common prefixes of neighbours.  A symbol
 is a block of 16 bytes counted from the anchor.  Strings inside long common
 prefixes are then compared byte by byte through their hashes.
+
+The texts around a common anchor may be too many for one task.  Their strings
+are counted by hash over all tasks, after a count of their middle parts has
+ruled out most strings that stand alone.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_ledger.llm.text_arrays import SpanHasher, text_blocks
@@ -30,6 +34,10 @@ BLOCK = 16
 COMMON_BLOCKS = (PASSAGE - BLOCK + 1) // BLOCK
 #: Texts around anchors are ordered together up to about this many bytes; those of one anchor stay together.
 COLLECTION_BYTES = 1 << 20
+#: An anchor that stands in more places than this is common.
+MOST_PLACES = 2048
+#: Texts around common anchors are hashed together up to about this many bytes.
+HASHED_BYTES = 1 << 19
 
 
 def anchors(data: np.ndarray, hasher: SpanHasher, start: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -131,7 +139,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                  ["key", "anchor", "first", "count", "at"])
 
 
-_CONTEXT = ["anchor", "lead", "count", "context_id"]
+_CONTEXT = ["anchor", "context_id"]
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,6 +156,11 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["key", "anchor", "first", "lead", "count", "context"])
 
 
+def _contexts_of(touched: DataFrame) -> DataFrame:
+    return touched.mapInArrow(_contexts, "key binary, anchor bigint, first int, lead int, count int, context binary").withColumn(
+        "context_id", F.xxhash64("lead", "count", "context"))
+
+
 def _covered_in(table: pa.Table) -> pa.RecordBatch:
     """Byte ranges of each distinct context that repeated strings cover."""
     count, lead, copies = (table.column(c).to_numpy() for c in ("count", "lead", "copies"))
@@ -181,6 +194,45 @@ def _covered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _covered_in(rest[0])
 
 
+def _string_hashes(length: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(3), HASHED_BYTES):
+                rows = batch.slice(block.first, len(block.starts))
+                times = rows.column(4).value_lengths().to_numpy()
+                starts = rows.column(4).flatten()
+                at = np.repeat(block.starts, times) + starts.to_numpy()
+                strings = SpanHasher(block.data)(at, at + length)
+                owner = pa.array(np.repeat(np.arange(len(rows)), times))
+                yield pa.RecordBatch.from_arrays([*[rows.column(k).take(owner) for k in range(3)], starts, pa.array(strings.view(np.int64))],
+                                                 [*_CONTEXT, "copies", "start", "string"])
+    return run
+
+
+def _standing_elsewhere(contexts: DataFrame, starts: Column, length: int) -> DataFrame:
+    """Those of the strings of ``length`` bytes from ``starts`` that stand in other contexts of their anchor too."""
+    strings = contexts.select(*_CONTEXT, "copies", "context", starts.alias("starts")).mapInArrow(
+        _string_hashes(length), "anchor bigint, context_id bigint, copies bigint, start int, string bigint")
+    often = strings.groupBy("anchor", "string").agg(F.sum("copies").alias("times")).where("times > 1").select("anchor", "string")
+    return strings.join(often, ["anchor", "string"])
+
+
+def _covered_around_common(contexts: DataFrame, scratch: Scratch) -> DataFrame:
+    """What ``_covered`` finds, for any number of contexts of one anchor.
+
+    Every string holds a middle part that starts a whole number of blocks
+    before the anchor, so only strings around repeated middle parts can repeat.
+    Strings of one context overlap, so those that repeat cover one range.
+    """
+    blocks = F.expr(f"transform(sequence(greatest(lead - count + 1, 0) div {BLOCK}, lead div {BLOCK}), b -> int(lead - b * {BLOCK}))")
+    middles = scratch.save(_standing_elsewhere(contexts, blocks, PASSAGE - BLOCK).groupBy(*_CONTEXT).agg(F.collect_set("start").alias("middles")))
+    around = F.expr(f"filter(flatten(transform(middles, m -> sequence(m - {BLOCK - 1}, m))), s -> s >= 0 and s < count)")
+    covered = scratch.save(_standing_elsewhere(contexts.join(middles, _CONTEXT), around, PASSAGE).groupBy(*_CONTEXT).agg(
+        F.min("start").cast("long").alias("low"), (F.max("start") + PASSAGE).cast("long").alias("high")))
+    scratch.drop(middles)
+    return covered
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -213,17 +265,20 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     texts = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.unhex(F.md5(text)).alias("key"))
     found = scratch.save(texts.select("key", "text").mapInArrow(_anchor_rows, "key binary, anchor bigint, first int, count int, at int"))
     place = F.xxhash64("key", "first")
-    shared = found.groupBy("anchor").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low != high").select("anchor")
-    runs = found.join(shared, "anchor").distinct().groupBy("key").agg(F.collect_list(F.struct("anchor", "first", "count", "at")).alias("runs"))
+    shared = found.groupBy("anchor").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.count("*").alias("places")).where("low != high")
+    runs = found.join(shared.select("anchor", (F.col("places") > MOST_PLACES).alias("common")), "anchor").groupBy("key").agg(
+        F.collect_set(F.struct("anchor", "first", "count", "at", "common")).alias("runs"))
     distinct = texts.groupBy("key").agg(F.first("text").alias("text"))
     touched = scratch.save(distinct.join(runs, "key").select("key", "text", "runs"))
-    contexts = touched.mapInArrow(_contexts, "key binary, anchor bigint, first int, lead int, count int, context binary")
-    distinct_contexts = contexts.groupBy("anchor", "lead", "count", "context").agg(F.count("*").alias("copies")).withColumn(
-        "context_id", F.unhex(F.md5("context")))
-    covered = distinct_contexts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        _covered, "anchor bigint, lead int, count int, context_id binary, low bigint, high bigint")
-    places = contexts.select("key", "first", "anchor", "lead", "count", F.unhex(F.md5("context")).alias("context_id"))
-    ranges = places.join(covered, _CONTEXT).groupBy("key").agg(
+    contexts = _contexts_of(touched)
+    rare, common = (
+        _contexts_of(touched.withColumn("runs", F.filter("runs", lambda r: r["common"] == kind)).where(F.size("runs") > 0))
+        .groupBy(*_CONTEXT, "lead", "count", "context").agg(F.count("*").alias("copies")) for kind in (False, True))
+    common = scratch.save(common)
+    covered_around_common = _covered_around_common(common, scratch)
+    covered = rare.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        _covered, "anchor bigint, context_id bigint, low bigint, high bigint").unionByName(covered_around_common)
+    ranges = contexts.select("key", "first", *_CONTEXT).join(covered, _CONTEXT).groupBy("key").agg(
         F.collect_list(F.struct((F.col("first") + F.col("low")).alias("low"), (F.col("first") + F.col("high")).alias("high"))).alias("ranges"))
     cut = touched.select("key", "text").join(ranges, "key").mapInArrow(_cut, "key binary, n_removed bigint, n_spans bigint, kept_sha256 string")
     copied = texts.groupBy("key").count().where("count > 1").select("key", F.lit(True).alias("copied"))
@@ -234,7 +289,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
         "id", "n_bytes", F.when(gone, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
         F.when(gone, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
         F.when(gone, F.sha2(F.lit(""), 256)).otherwise(F.coalesce("kept_sha256", "whole")).alias("kept_sha256")))
-    scratch.drop(found, touched)
+    scratch.drop(found, touched, common, covered_around_common)
     return result
 
 

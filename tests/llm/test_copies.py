@@ -3,6 +3,7 @@ import re
 
 from corpus_rows import no_documents, odd_documents, prose
 
+from spark_ledger.llm import repeated_passages
 from spark_ledger.llm.near_duplicates import near_duplicates
 from spark_ledger.llm.repeated_passages import remove_repeated_passages
 
@@ -71,6 +72,27 @@ def test_repeated_passages_match_brute_force(spark):
     assert got == dict(enumerate(_left(texts)))
 
 
+def test_places_of_a_common_passage_do_not_meet_in_one_task(spark, monkeypatch):
+    together = repeated_passages._covered
+
+    def few_together(batches):
+        def checked():
+            for batch in batches:
+                anchors = batch.column("anchor").to_pylist()
+                assert max(map(anchors.count, anchors), default=0) <= 20
+                yield batch
+        return together(checked())
+
+    monkeypatch.setattr(repeated_passages, "_covered", few_together)
+    monkeypatch.setattr(repeated_passages, "MOST_PLACES", 20, raising=False)
+    passage = prose(1, 90)
+    texts = [prose(100 + i, 40) + passage[i % 7:len(passage) - i % 5] + prose(200 + i, 40) for i in range(50)]
+    texts += [texts[0], texts[1] + "more", passage[:399], passage[:400], passage[50:450] * 2, prose(3, 80), prose(4, 70) + prose(3, 80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.id: (r.n_removed, r.n_spans) for r in remove_repeated_passages(docs).collect()}
+    assert got == dict(enumerate(_left(texts)))
+
+
 def test_repeated_passages_of_odd_documents(spark):
     found = {r.id: r for r in remove_repeated_passages(odd_documents(spark)).collect()}
     assert len(found) == 9 and found[7].n_removed == 70_000 and found[1].n_bytes == 0
