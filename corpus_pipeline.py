@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, tables_dir)`` and returns a table with the
 columns of ``docs``; the last one adds token ids.  ``run`` writes each stage's
 result to the cluster's shared folder and hands it to the next.
+
+Document ids may be null or repeated, so the first stage numbers the rows in
+a column ``_row``, by which later stages drop rows; the last stage removes it.
 """
 
 from __future__ import annotations
@@ -22,22 +25,24 @@ LEAST_QUALITY = 0.3
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that the quality model rejects."""
+    """Drops documents that the quality model rejects, and numbers the others."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(learnable())
     scored = score_quality(docs, fit_quality(docs, labels), score_column="_score")
-    return scored.where(F.col("_score") >= LEAST_QUALITY).select(docs.columns)
+    return scored.where(F.col("_score") >= LEAST_QUALITY).select(*docs.columns, F.monotonically_increasing_id().alias("_row"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates."""
-    copies = near_duplicates(docs).where(F.col("id") != F.col("component_id")).select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    groups = near_duplicates(docs, id_column="_row").select(F.col("id").alias("_row"), "component_id")
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")
+    kept = docs.select("doc_id", "_row").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return docs.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents that hold a passage of a benchmark item."""
-    found = find_benchmark_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.join(found.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(docs.columns)
+    found = find_benchmark_passages(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), id_column="_row")
+    return docs.join(found.select(F.col("id").alias("_row")).distinct(), "_row", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -47,7 +52,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Adds the token ids of each text."""
-    return encode_texts(docs, vocabulary_path("word_bpe_49k.json"))
+    return encode_texts(docs.drop("_row"), vocabulary_path("word_bpe_49k.json"))
 
 
 STAGES = [
