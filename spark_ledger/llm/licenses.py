@@ -35,11 +35,46 @@ class Template:
     wording: str
 
 
+# Parts that several license texts share; the texts differ in the conditions between them.
+_MIT_GRANT = """permission is hereby granted free of charge to any person obtaining a copy of this software and associated
+    documentation files the software to deal [in] [with] the software without restriction including without limitation the rights
+    to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the
+    software is furnished to do so"""
+_MIT_NOTICE = """subject to the following conditions the above copyright notice and this permission notice [including the next
+    paragraph] shall be included in all copies or substantial portions of the software"""
+_MIT_DISCLAIMER = """the software is provided as is without warranty of any kind express or implied including but not limited to the
+    warranties of merchantability fitness for a particular purpose and [noninfringement] [non infringement] in no event shall <12>
+    be liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of or in
+    connection with the software or the use or other dealings [in] [with] the software"""
+_ISC_GRANT = "permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted"
+_ISC_DISCLAIMER = """the software is provided as is and <12> disclaims all warranties with regard to this software including all implied
+    warranties of merchantability and fitness in no event shall <12> be liable for any special direct indirect or consequential damages
+    or any damages whatsoever resulting from loss of use data or profits whether in an action of contract negligence or other tortious
+    action arising out of or in connection with the use or performance of this software"""
+_SOURCE_AND_BINARY = """[1] redistributions of source code must retain the above copyright notice this list of conditions and the
+    following [disclaimer] [disclaimers] [2] redistributions in binary form must reproduce the above copyright notice this list of
+    conditions and the following [disclaimer] [disclaimers] in the documentation and or other materials provided with the distribution"""
+_BSD_GRANT = f"""redistribution and use in source and binary forms with or without modification are permitted provided that the
+    following conditions are met {_SOURCE_AND_BINARY}"""
+_ADVERTISING = """[3] all advertising materials mentioning features or use of this software must display the following acknowledgement
+    this product includes software developed by <20>"""
+_NO_ENDORSEMENT = """[3] [4] neither the [name] [names] of <20> nor the names of its contributors may be used to endorse or promote
+    products derived from this software without specific prior written permission"""
+_BSD_DISCLAIMER = """this software is provided by <12> as is and any express or implied warranties including but not limited to the
+    implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall <12> be liable for any
+    direct indirect incidental special exemplary or consequential damages including but not limited to procurement of substitute goods
+    or services loss of use data or profits or business interruption however caused and on any theory of liability whether in contract
+    strict liability or tort including negligence or otherwise arising in any way out of the use of this software even if advised of
+    the possibility of such damage"""
+
 TEMPLATES = (
     Template("mit", True, "under the mit license"),
     Template("apache-2", True, "apache license version 2"),
     Template("cc-by-nc", True, "cc by nc"),
-    Template("mit", False, "permission is hereby granted free of charge to any person obtaining a copy of this <2> [and associated documentation files]"),
+    Template("mit", False, f"{_MIT_GRANT} {_MIT_NOTICE} {_MIT_DISCLAIMER}"),
+    Template("mit-0", False, f"{_MIT_GRANT} {_MIT_DISCLAIMER}"),
+    Template("json", False, f"{_MIT_GRANT} {_MIT_NOTICE} the software shall be used for good not evil {_MIT_DISCLAIMER}"),
+    Template("ncsa", False, f"{_MIT_GRANT} subject to the following conditions {_SOURCE_AND_BINARY} {_NO_ENDORSEMENT} {_MIT_DISCLAIMER}"),
     Template("apache-2", False, "licensed under the apache license version 2 [0] [the license] [you may not use this <2> except in compliance with the license]"),
     Template("cc-by-nc-4", False, "licensed under [a] [the] cc by nc 4 [0] [international] [license]"),
     Template("cc-by-nc-4", False, "creative commons attribution noncommercial 4 0 [international] [public] [license]"),
@@ -49,8 +84,11 @@ TEMPLATES = (
     Template("gpl-2", False, "gnu general public license [as published by the free software foundation] [either] version 2 [of the license] [or [at your option] any later version]"),
     Template("lgpl-3", False, "gnu lesser general public license [as published by the free software foundation] [either] version 3 [of the license] [or [at your option] any later version]"),
     Template("mpl-2", False, "subject to the terms of the mozilla public license v 2 [0]"),
-    Template("bsd", False, "redistribution and use in source and binary forms with or without modification are permitted [provided that the following conditions are met]"),
-    Template("isc", False, "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"),
+    Template("bsd-2", False, f"{_BSD_GRANT} {_BSD_DISCLAIMER}"),
+    Template("bsd-3", False, f"{_BSD_GRANT} {_NO_ENDORSEMENT} {_BSD_DISCLAIMER}"),
+    Template("bsd-4", False, f"{_BSD_GRANT} {_ADVERTISING} {_NO_ENDORSEMENT} {_BSD_DISCLAIMER}"),
+    Template("isc", False, f"{_ISC_GRANT} provided that the above copyright notice and this permission notice appear in all copies {_ISC_DISCLAIMER}"),
+    Template("0bsd", False, f"{_ISC_GRANT} {_ISC_DISCLAIMER}"),
     Template("all-rights-reserved", False, "copyright c [<2>] <6> all rights reserved"),
 )
 

@@ -49,6 +49,28 @@ def test_license_templates_accept_only_their_wording(spark):
     assert scan_licenses(odd_documents(spark)).count() == 9 and scan_licenses(no_documents(spark)).count() == 0
 
 
+def test_license_texts_that_open_alike_are_told_apart(spark):
+    mit = ("""Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the
+        "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish,
+        distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so""",
+        """, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies or
+        substantial portions of the Software""",
+        """. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+        MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY
+        CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+        SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""")
+    isc = ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        ", provided that the above copyright notice and this permission notice appear in all copies",
+        """. THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF
+        MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+        WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF
+        OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""")
+    texts = {"mit": "".join(mit), "mit-0": mit[0] + mit[2], "json": mit[0] + mit[1] + ". The Software shall be used for Good, not Evil" + mit[2],
+             "isc": "".join(isc), "0bsd": isc[0] + isc[2], "": mit[0]}
+    rows = scan_licenses(spark.createDataFrame(list(texts.items()), "name string, text string")).collect()
+    assert {r.name: [m.label for m in r.matches] for r in rows} == {name: [name] if name else [] for name in texts}
+
+
 def test_nearest_codes_match_brute_force(spark):
     rng = np.random.default_rng(4)
     codes = np.concatenate([rng.integers(0, 256, (300, 8)), np.repeat(rng.integers(0, 256, (1, 8)), 150, axis=0)]).astype(np.uint8)
