@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookups up to this many rows are shipped whole to every task.
+# Lookups of up to this many rows and bytes are shipped whole to every task.
 DEFAULT_BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 64 << 20
 
 
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def fits(df: DataFrame, max_rows: int, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes of values written as text.
 
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap even when
+    Reads at most ``max_rows + 1`` rows, so the check stays cheap even when
     the answer is no.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    size = F.octet_length(F.to_json(F.struct("*")))
+    rows, written = df.limit(max_rows + 1).select(size.alias("size")).agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    return rows <= max_rows and written <= max_bytes
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, bool]:

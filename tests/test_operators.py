@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from spark_ledger.operators.matching import match_patterns
+from spark_ledger.operators.matching import _index_rules, _prepare_rules, match_patterns
 from spark_ledger.operators.numbering import number_duplicates
 from spark_ledger.operators.ordering import with_position
 from spark_ledger.operators.rates import forward_fill
@@ -85,6 +85,25 @@ def test_pattern_matching_left_keeps_unmatched_texts(spark):
     assert got == [("abc", "b"), ("zzz", None)]
 
 
+def test_an_ngram_that_all_texts_hold_brings_no_candidates(spark):
+    """Every text and every rule starts with the same words; rules are found by what sets them apart."""
+    texts = spark.range(3000).select(F.concat(F.lit("card payment shop "), F.col("id").cast("string")).alias("text"))
+    rules = spark.range(400).select(F.concat(F.lit("card payment shop "), (F.col("id") * 7 + 1000).cast("string")).alias("pattern"))
+    lowered = texts.withColumn("_lt", F.col("text"))
+    index = _index_rules(_prepare_rules(rules, "pattern", True), lowered)
+    assert index.where(F.length("_gram") != 3).count() == 0
+    assert index.where(F.lit("card payment shop ").contains(F.col("_gram"))).count() == 0
+    found = match_patterns(texts, "text", rules, "pattern").collect()
+    assert sorted(map(tuple, found)) == sorted((f"card payment shop {n}",) * 2 for n in range(1000, 3000, 7))
+
+
+def test_missing_text_matches_nothing(spark):
+    texts = spark.createDataFrame([(None,), ("a",)], "text string")
+    rules = spark.createDataFrame([("%",), ("a",)], "pattern string")
+    found = match_patterns(texts, "text", rules, "pattern", how="left").collect()
+    assert sorted(map(tuple, found), key=str) == [("a", "%"), ("a", "a"), (None, None)]
+
+
 def test_thousands_of_rules_and_wildcard_lengths(spark):
     texts = spark.createDataFrame([("shop 1234",), ("x",)], "text string")
     rules = [(f"shop {n}",) for n in range(5000)] + [("_" * n,) for n in range(1, 3000)]
