@@ -43,6 +43,8 @@ def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], count_co
         settled = settled | F.col(key).isNull()
     # Settled rows keep to the tasks they come from: no key of the table has such a part.
     marked = marked.withColumn(part, F.when(settled, F.spark_partition_id() + 1).otherwise(F.lit(0)))
-    joined = marked.join(table.select(*keys, F.lit(0).alias(part), packed.alias(fetched)), [*keys, part], "left")
+    # Always 0, but no literal: with one, Spark would drop the column from the keys by which it deals out rows.
+    zero = F.least(F.col(count_column), F.lit(0)).cast("int")
+    joined = marked.join(table.select(*keys, zero.alias(part), packed.alias(fetched)), [*keys, part], "left")
     found = F.coalesce(shipped, fetched)
     return joined.select(*[F.col(c) for c in rows.columns], *[found[v].alias(v) for v in values])

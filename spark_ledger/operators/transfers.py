@@ -6,11 +6,11 @@ matches zero.
 
 Instead of a self-join, which is quadratic when many rows share an instant
 and amount, the rows are first reduced to the smallest and largest account
-number per (instant, amount), where an account's number is a 64-bit hash of its
-name.  Numbers, unlike text, are reduced in a hash aggregation; it combines
-map-side, so a hot instant costs nothing extra.  Each row then looks up the bounds of its opposite
-amount with an equi-join whose other side has one row per key; a skewed
-key on the row side is split by adaptive execution.
+number on each side of an (instant, size of amount), where an account's number
+is a 64-bit hash of its name.  Numbers, unlike text, are reduced in a hash
+aggregation; it combines map-side, so a hot instant costs nothing extra.  Each
+row then looks up the other side of its instant and size.  Rows of instants
+and sizes that very many rows share stay where they are, see ``lookup``.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spark_ledger.operators.lookup import join_lookup, unused_name
+
 
 def _account_number(account: Column) -> Column:
     """The same number for the same account; NULL for none."""
@@ -37,29 +39,21 @@ def flag_transfers(df: DataFrame, time_col: str, account_col: str, amount_col: s
     with the same (instant, account, amount) set will do, such as a narrow
     scan of the lines ``df`` was derived from.
     """
-    source = (df if counterparts is None else counterparts).select(*by, time_col, account_col, amount_col)
-    own = _account_number(F.col(account_col))
+    source = df if counterparts is None else counterparts
+    amount, account = F.col(amount_col), _account_number(F.col(account_col))
+    size, sides, count = (unused_name(n, df) for n in ("_size", "_sides", "_lines"))
+    # A row without amount stands on both sides, as it can only pair up with others of its kind.
+    into, out_of = F.when(amount >= 0, account), F.when(amount <= 0, account)
     bounds = (
-        source.where(F.col(time_col).isNotNull() & F.col(amount_col).isNotNull())
-        .select(*by, time_col, amount_col, own.alias("_account"))
-        .groupBy(*by, time_col, amount_col)
-        .agg(F.min("_account").alias("_lo_account"), F.max("_account").alias("_hi_account"))
-        .select(
-            *[F.col(c).alias(f"_b_{c}") for c in by],
-            F.col(time_col).alias("_b_time"),
-            (-F.col(amount_col)).alias("_b_opposite"),
-            "_lo_account",
-            "_hi_account",
-        )
-    )
-    cond = [F.col(time_col) == F.col("_b_time"), F.col(amount_col) == F.col("_b_opposite")]
-    cond += [F.col(c) == F.col(f"_b_{c}") for c in by]
-    flag = F.coalesce((F.col("_lo_account") != own) | (F.col("_hi_account") != own), F.lit(False))
-    return (
-        df.join(bounds, cond, "left")
-        .withColumn(flag_col, flag)
-        .drop("_b_time", "_b_opposite", "_lo_account", "_hi_account", *[f"_b_{c}" for c in by])
+        source.where(F.col(time_col).isNotNull() & amount.isNotNull())
+        .groupBy(*by, time_col, F.abs(amount).alias(size))
+        .agg(F.count("*").alias(count), F.min(into).alias("a"), F.max(into).alias("b"), F.min(out_of).alias("c"), F.max(out_of).alias("d"))
+        .select(*by, time_col, size, count, F.struct("a", "b", "c", "d").alias(sides))
     )
+    found = join_lookup(df.withColumn(size, F.abs(amount)), bounds, [*by, time_col, size], count)
+    other = lambda below, above: F.when(amount > 0, F.col(sides)[below]).otherwise(F.col(sides)[above])
+    flag = F.coalesce((other("c", "a") != account) | (other("d", "b") != account), F.lit(False))
+    return found.withColumn(flag_col, flag).drop(size, sides)
 
 
 def transfer_keys(df: DataFrame, key_col: str, time_col: str, account_col: str,

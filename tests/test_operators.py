@@ -138,6 +138,23 @@ def test_transfer_flags_with_thousands_of_accounts(spark):
     assert got == {i: bool(holders.get(-int(amount), set()) - {account}) for i, _, account, amount in rows}
 
 
+def test_a_fare_that_a_third_of_all_lines_share_is_spread_over_tasks(spark):
+    lines = spark.range(90_000).repartition(8).select(
+        "id", F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("t"), F.concat(F.lit("a"), F.col("id") % 2).alias("acct"),
+        F.when(F.col("id") % 3 == 0, F.lit("-3.50")).otherwise("1.00").cast("decimal(18,2)").alias("amt"))
+    lines = lines.unionByName(spark.createDataFrame([(-1, 0, "a0")], "id long, t long, acct string").withColumn("amt", F.lit("3.50").cast("decimal(18,2)")))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = flag_transfers(lines, "t", "acct", "amt").groupBy(F.spark_partition_id().alias("task")).agg(
+            F.count("*").alias("n"), F.count_if("is_transfer").alias("transfers")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = sorted(r.n for r in rows)
+    assert sum(sizes) == 90_001 and sizes[-1] < 3 * sizes[len(sizes) // 2]
+    assert sum(r.transfers for r in rows) == 15_000 + 1
+
+
 def test_positions_on_one_unique_column_of_many_rows(spark):
     df = spark.range(1_000_000).select(F.xxhash64("id").alias("key"), F.col("id").cast("string").alias("other"))
     found = with_position(df, [F.asc("key")]).agg(F.min("position"), F.max("position"), F.count_distinct("position")).first()
