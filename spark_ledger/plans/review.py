@@ -11,7 +11,7 @@ always the ledger's descriptions, which are made distinct before any join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spark_ledger.functions import tokens
@@ -52,40 +52,42 @@ def category_audit(ledger: DataFrame, vendor_rules: DataFrame,
     return known_vendors(vendor_rules).unionByName(unmapped_vendors(ledger, vendor_rules, max_broadcast_rows))
 
 
-def suggest_categories(audit: DataFrame, allowed: DataFrame,
-                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def suggest_categories(audit: DataFrame, allowed: DataFrame) -> DataFrame:
     """A category for each TBD vendor from the labelled vendor with the
     highest token-set Jaccard similarity; ties go to the smallest category.
 
-    Labelled vendors (audit rows with an allowed category) are the
-    hand-kept side.  Pairs are formed only through shared tokens, so a TBD
-    vendor meets at most the labelled vendors it has a word in common with.
+    Where two vendors share one word only, the labelled vendor with the fewest
+    words is as similar as any other, so each word needs to know just that one.
+    Vendors that share more also share a word besides the one that most
+    labelled vendors have.  So they meet in the others, and a word that all
+    vendors have pairs none of them.
     """
     allowed = allowed.select(F.col("category").alias("_allowed")).distinct()
     labelled = (
         audit.join(F.broadcast(allowed), F.col("category") == F.col("_allowed"), "left_semi")
-        .select(F.col("vendor").alias("l_vendor"), F.col("category").alias("l_category"))
-        .withColumn("l_tokens", tokens("l_vendor"))
-        .withColumn("l_size", F.size("l_tokens"))
+        .select(tokens("vendor").alias("l_tokens"), "category")
+        .groupBy(F.array_sort("l_tokens").alias("l_tokens")).agg(F.min("category").alias("category"))
+        .select("l_tokens", F.size("l_tokens").alias("l_size"), "category")
     )
-    labelled_tokens, _ = broadcast_if_small(
-        labelled.select("l_vendor", "l_category", "l_size", F.explode("l_tokens").alias("token")),
-        max_broadcast_rows)
-    tbd = (
-        audit.where(F.col("category") == TBD).select("vendor").distinct()
-        .withColumn("t_tokens", tokens("vendor"))
-        .withColumn("t_size", F.size("t_tokens"))
-    )
-    shared = (
-        tbd.select("vendor", "t_size", F.explode("t_tokens").alias("token"))
-        .join(labelled_tokens, "token")
-        .groupBy("vendor", "t_size", "l_vendor", "l_category", "l_size")
-        .agg(F.count(F.lit(1)).alias("shared"))
-        .withColumn("similarity",
-                    F.col("shared") / (F.col("t_size") + F.col("l_size") - F.col("shared")))
+    word_index = labelled.select("*", F.explode("l_tokens").alias("token"))
+    shortest = word_index.groupBy("token").agg(F.count("*").alias("vendors"), F.min(F.struct("l_size", "category")).alias("only"))
+    tbd = audit.where(F.col("category") == TBD).select("vendor").distinct().withColumn("t_tokens", tokens("vendor"))
+
+    def rank(shared: Column, labelled_size: Column, category: Column) -> Column:
+        similarity = shared / (F.size("t_tokens") + labelled_size - shared)
+        return F.struct((-similarity).alias("neg"), category.alias("category"))
+
+    known = tbd.select("*", F.explode("t_tokens").alias("token")).join(shortest, "token").groupBy("vendor", "t_tokens").agg(
+        F.array_sort(F.collect_list(F.struct("vendors", "token"))).alias("ranked"),
+        F.min(rank(F.lit(1), F.col("only.l_size"), F.col("only.category"))).alias("alone"))
+    rarer = F.slice("ranked", F.lit(1), F.size("ranked") - 1)
+    together = (
+        known.select("vendor", "t_tokens", F.explode(F.transform(rarer, lambda word: word["token"])).alias("token"))
+        .join(word_index, "token")
+        .groupBy("vendor")
+        .agg(F.min(rank(F.size(F.array_intersect("t_tokens", "l_tokens")), F.col("l_size"), F.col("category"))).alias("more"))
     )
-    best = shared.groupBy("vendor").agg(
-        F.min(F.struct((-F.col("similarity")).alias("neg"), F.col("l_category").alias("category"))).alias("b"))
+    best = known.join(together, "vendor", "left").select("vendor", F.least("alone", "more").alias("b"))
     return (
         tbd.join(best, "vendor", "left")
         .select("vendor",
@@ -124,7 +126,7 @@ def apply_review(audit: DataFrame, decisions: DataFrame,
 def vendor_review_cycle(audit: DataFrame, allowed: DataFrame, decisions: DataFrame,
                         max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Next vendor rules: TBD rows take suggestions, then decisions overlay."""
-    suggested = suggest_categories(audit, allowed, max_broadcast_rows).select(
+    suggested = suggest_categories(audit, allowed).select(
         F.col("vendor").alias("_s_vendor"), F.col("category").alias("_suggested"))
     filled = (
         audit.join(suggested, (F.col("category") == TBD) & (F.col("vendor") == F.col("_s_vendor")), "left")

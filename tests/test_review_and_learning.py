@@ -104,3 +104,25 @@ def test_similar_word_sets_match_brute_force(spark):
     got = {(r.a, r.b) for r in spellings.similar_word_sets(spark.createDataFrame(
         [(n, list(w)) for n, w in sets.items()], "node string, words array<string>")).collect()}
     assert got == {(a, b) for a in sets for b in sets if a < b and 5 * len({*sets[a]} & {*sets[b]}) >= 3 * len({*sets[a]} | {*sets[b]})}
+
+
+def test_suggestions_equal_comparing_all_vendors(spark):
+    """All vendors share a word; ties, equal word sets, and vendors without words occur."""
+    rnd = random.Random(8)
+    words = ["shop", "center", *(f"w{n}" for n in range(14))]
+    def vendor():
+        return " ".join(["Shop"] + rnd.choices(words, [9, 6, *[1] * 14], k=rnd.randint(0, 5)))
+    rows = {(rnd.choice("abc"), vendor()) for _ in range(60)} | {("TBD", vendor()) for _ in range(80)} | {("TBD", "?!"), ("TBD", "lonely"), ("x", "not allowed")}
+    allowed = spark.createDataFrame([(c,) for c in "abc"], "category string")
+    found = {r.vendor: (r.category, r.similarity) for r in
+             review.suggest_categories(spark.createDataFrame(sorted(rows), "category string, vendor string"), allowed).collect()}
+    expected = {}
+    for category, name in rows:
+        if category == "TBD":
+            own, best = set(re.findall(r"\w+", name.lower())), []
+            for other, labelled in rows:
+                theirs = set(labelled.lower().split())
+                if other in "abc" and own & theirs:
+                    best.append((-len(own & theirs) / len(own | theirs), other))
+            expected[name] = (min(best)[1], -min(best)[0]) if best else ("TBD", 0.0)
+    assert found == expected
