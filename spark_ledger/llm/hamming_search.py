@@ -82,18 +82,19 @@ def nearest_codes(rows: DataFrame, queries: DataFrame, k: int = 10, id_column: s
     A query that is itself a row finds itself.  Codes are binary with a whole
     number of 16-bit segments.  Null ids and codes are left out, as are codes
     of another length than the query's.  Rows that repeat an id count singly.
-    With fewer than k rows all are returned.
+    Repeated queries are answered once; queries that share an id but not the
+    code each get their own answers.  With fewer than k rows all are returned.
     """
     spark = rows.sparkSession
     pick = lambda df: df.select(F.col(id_column).cast("long").alias("id"), F.col(code_column).alias("code")).dropna()
-    rows, queries = pick(rows), pick(queries)
+    rows, queries = pick(rows), pick(queries).distinct().withColumn("query", F.xxhash64("code"))
     passes = -(-queries.count() // QUERY_BLOCK)
-    schema = T.StructType([T.StructField(c, T.LongType()) for c in ("query_id", "id", "distance")])
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in ("query_id", "query", "id", "distance")])
     found = spark.createDataFrame([], schema)
     for number in range(passes):
         block = queries.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == number).toPandas()
         found = found.unionByName(_search(rows, block, k, schema))
-    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "id")))
+    ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id", "query").orderBy("distance", "id")))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "id", "distance")
 
 
@@ -102,20 +103,20 @@ def _segments(codes: list[bytes]) -> np.ndarray:
 
 
 def _search(rows: DataFrame, queries: pd.DataFrame, k: int, schema: T.StructType) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast((queries.id.to_numpy(), list(queries.code)))
+    shared = rows.sparkSession.sparkContext.broadcast((queries.id.to_numpy(), queries["query"].to_numpy(), list(queries.code)))
 
     def run(key: tuple[pa.Scalar, ...], chunk: pa.Table) -> pa.Table:
         ids, codes = chunk.column("id").to_numpy(), chunk.column("code").to_pylist()
         lengths = np.array([len(c) for c in codes])
         indexes: dict[int, SegmentIndex | None] = {}
-        found: list[list[np.ndarray]] = [[], [], []]
-        for query, code in zip(*(column[key[1].as_py()::QUERY_PARTS] for column in shared.value)):
+        found: list[list[np.ndarray]] = [[], [], [], []]
+        for query, number, code in zip(*(column[key[1].as_py()::QUERY_PARTS] for column in shared.value)):
             if len(code) not in indexes:
                 of = np.flatnonzero(lengths == len(code))
                 indexes[len(code)] = SegmentIndex(ids[of], _segments([codes[i] for i in of]), k) if len(of) and code else None
             if index := indexes[len(code)]:
                 near, distances = index.search(_segments([code])[0], k)
-                for column, values in zip(found, (np.full(len(near), query), near, distances)):
+                for column, values in zip(found, (np.full(len(near), query), np.full(len(near), number), near, distances)):
                     column.append(values)
         return pa.table([pa.array(np.concatenate([np.empty(0, np.int64), *column])) for column in found], schema.names)
 

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from spark_ledger.llm.text_arrays import LOWER, Block, SpanHasher, byte_class, mix, text_blocks, word_spans
 from spark_ledger.operators.components import connected_components
+from spark_ledger.operators.lookup import join_lookup
 from spark_ledger.sources.scratch import Scratch
 
 BANDS = 32
@@ -169,17 +170,21 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     the smallest id that can be reached over links.
 
     Texts that are null, empty or blank have no shingles and link with
-    nothing.  Rows that repeat an id share a component.  A null id stays null
-    and gets the component of its copies, or null if it has none.
+    nothing.  Ids may be null or repeated, as texts are linked by their own
+    keys: each row gets the group of its own text.  A null id stays null, and
+    so does the group of texts that all have none.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    kind = texts.schema["id"].dataType.simpleString()
-    described = scratch.save(texts.mapInArrow(_describe(words), (
-        f"id {kind}, n_shingles bigint, set_sum bigint, set_xor bigint, bands array<bigint>, "
+    doc, text = F.col(id_column).alias("doc"), F.col(text_column).alias("text")
+    texts = docs.select(F.xxhash64(doc, text).alias("id"), text)
+    kind = docs.select(doc).schema["doc"].dataType.simpleString()
+    named = docs.select(F.struct(F.xxhash64(doc, text).alias("id"), doc).alias("id"), text)
+    stored = scratch.save(named.mapInArrow(_describe(words), (
+        f"id struct<id: bigint, doc: {kind}>, n_shingles bigint, set_sum bigint, set_xor bigint, bands array<bigint>, "
         + ", ".join(f"{c} bigint" for c in _SKETCH + _PARITY))))
-    rows = described.select("id", *_SET_KEY)
-    classes = scratch.save(rows.where("n_shingles > 0").groupBy(*_SET_KEY).agg(F.min("id").alias("node")))
+    described = stored.select("id.id", "id.doc", *_SET_KEY, "bands", *_SKETCH, *_PARITY)
+    rows = described.select("id", "doc", *_SET_KEY)
+    classes = scratch.save(rows.where("n_shingles > 0").groupBy(*_SET_KEY).agg(F.min("id").alias("node"), F.min("doc").alias("least")))
     nodes = scratch.save(described.where("n_shingles > 0").withColumnRenamed("id", "node").join(
         classes, ["node", *_SET_KEY], "left_semi").select("node", "n_shingles", "bands", *_SKETCH, *_PARITY).dropDuplicates(["node"]))
 
@@ -196,7 +201,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                          .join(sketches.alias("x"), (F.col("a") == F.col("x.node")) & _alike("x", "y", percent)).select("a", "b"))
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(
         members.where("members > 2").select(F.col("node").alias("id"))).distinct()
-    sets = scratch.save(texts.join(needed, "id", "left_semi").mapInArrow(_sets(words), f"id {kind}, shingles array<bigint>"))
+    sets = scratch.save(texts.join(needed, "id", "left_semi").mapInArrow(_sets(words), "id bigint, shingles array<bigint>"))
     led = _confirm(pairs, sets, percent, scratch)
     grouped = scratch.save(connected_components(led, scratch))
 
@@ -211,11 +216,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     joined = led.unionByName(across)
     components = scratch.save(connected_components(joined, scratch))
 
-    labelled = (classes.join(components, "node", "left")
-                .select(*_SET_KEY, F.coalesce("component", "node").alias("component_id")))
+    labelled = classes.join(components, "node", "left").select(*_SET_KEY, "least", F.coalesce("component", "node").alias("component"))
+    smallest = labelled.groupBy("component").agg(F.count("*").alias("classes"), F.min("least").alias("component_id"))
+    labelled = join_lookup(labelled.drop("least"), smallest, ["component"], "classes")
     result = scratch.save(rows.join(labelled, _SET_KEY, "left").select(
-        "id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")))
-    scratch.drop(described, classes, nodes, members, pairs, sets, led, grouped, placed, across, components)
+        F.col("doc").alias("id"), "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc")).alias("component_id")))
+    scratch.drop(stored, classes, nodes, members, pairs, sets, led, grouped, placed, across, components)
     return result
 
 

@@ -10,6 +10,7 @@ Viterbi over whole batches of texts.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +24,9 @@ from spark_ledger.llm.text_arrays import Block, byte_class, text_blocks, word_sp
 KINDS = ("email", "ip", "card", "phone")
 SECRET = "secret"
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
+_MAILBOX = string.ascii_letters + string.digits + "._%+-"
+_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
@@ -45,11 +47,24 @@ def _is_ip(text: str) -> bool:
     return all(len(p) <= 3 and int(p or 0) <= 255 for p in parts)
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Places of email addresses.  Each is sought from its @ sign to both
+    sides, so a long run of letters is read once and not from each letter."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        before = text[free:at]
+        start = free + len(before.rstrip(_MAILBOX))
+        free = at + 1
+        if start < at and (domain := _DOMAIN.match(text, at + 1)):
+            free = domain.end()
+            yield start, free
+        at = text.find("@", free)
+
+
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """Spans ``(kind, start, end)`` of the fixed formats, by kind, then start."""
     found = []
-    if "@" in text:
-        found += [("email", *m.span()) for m in _EMAIL.finditer(text)]
+    found += [("email", *span) for span in _emails(text)]
     if _DIGIT.search(text):
         found += [("ip", *m.span()) for m in _IP.finditer(text) if _is_ip(m[0])]
         found += [("card", *m.span()) for m in _CARD.finditer(text) if len(m[0]) > 15 and 16 <= len(d := _digits(m[0])) <= 19 and passes_luhn(d)]

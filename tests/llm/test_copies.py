@@ -47,6 +47,14 @@ def test_near_duplicates_of_odd_documents(spark):
     assert near_duplicates(no_documents(spark)).count() == 0
 
 
+def test_groups_of_null_and_reused_ids(spark):
+    """Id 1 stands for two texts with a near copy each; texts without id link as well."""
+    one, other, third = prose(1, 100), prose(2, 100), prose(3, 100)
+    rows = [(1, one), (1, other), (2, one + " end"), (3, other + " end"), (None, third), (7, third + " end"), (None, prose(4, 50)), (2, one + " end")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 7), (1, 1), (1, 1), (2, 1), (2, 1), (3, 1), (7, 7)]
+
+
 def _left(texts: list[str], length: int = 400) -> list[tuple[int, int]]:
     """Brute force: removed bytes and runs of each text."""
     data, counts = [t.encode() for t in texts], {}

@@ -1,4 +1,6 @@
 import random
+import re
+import time
 
 import numpy as np
 from corpus_rows import no_documents, odd_documents, prose
@@ -6,7 +8,7 @@ from corpus_rows import no_documents, odd_documents, prose
 from spark_ledger.llm.decontamination import find_benchmark_passages
 from spark_ledger.llm.hamming_search import nearest_codes
 from spark_ledger.llm.licenses import scan_licenses
-from spark_ledger.llm.personal_data import find_personal_data, train_secret_finder
+from spark_ledger.llm.personal_data import find_personal_data, pattern_spans, train_secret_finder
 
 
 def test_edited_benchmark_passages_are_found(spark):
@@ -83,6 +85,31 @@ def test_nearest_codes_match_brute_force(spark):
     assert nearest_codes(rows.limit(0), rows).count() == 0 and nearest_codes(rows, rows.limit(0)).count() == 0
 
 
+def test_repeated_queries_get_whole_answers(spark):
+    rows = spark.createDataFrame([(i, bytearray([i, 0])) for i in range(9)] + [(0, bytearray([0, 0])), (0, bytearray([255, 255]))], "id long, code binary")
+    found = nearest_codes(rows, rows.where("id = 0"), k=6).groupBy("query_id", "rank").count().collect()
+    assert {(r.query_id, r["rank"]): r["count"] for r in found} == {(0, rank): 2 for rank in range(1, 7)}
+
+
+def test_emails_and_addresses_equal_plain_patterns():
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+    address = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+    chooser = random.Random(6)
+    for _ in range(20_000):
+        text = "".join(chooser.choices("ab1@@..-_ é", k=chooser.randint(0, 25)))
+        assert [s[1:] for s in pattern_spans(text) if s[0] == "email"] == [m.span() for m in email.finditer(text)]
+        text = "".join(chooser.choices("12..x", k=chooser.randint(0, 25)))
+        assert [s[1:] for s in pattern_spans(text) if s[0] == "ip"] == [
+            m.span() for m in address.finditer(text) if all(int(part) <= 255 for part in m[0].split("."))]
+
+
+def test_long_runs_take_time_in_proportion(spark):
+    begin = time.monotonic()
+    assert pattern_spans("a" * 1_000_000 + "@x.org " + "@" + "b" * 1_000_000) == [("email", 0, 1_000_006)]
+    assert pattern_spans("7" * 1_000_000) == []
+    assert time.monotonic() - begin < 5
+
+
 def test_personal_data_is_found_and_masked(spark):
     # All addresses, numbers and keys are made up.
     text = "é mail a.b@mail.example.com or 10.0.0.255, 999.1.1.1, card 4111 1111 1111 1111, +1 (555) 010-9999 password=0f3a9c77d1e24b5a61 end"
