@@ -2,16 +2,19 @@
 
 Texts are compared as word sequences; a passage may differ from an item by
 one edited word in five.  A passage with so few edits leaves at least one run
-of the item's words intact, so windows are laid where a document holds such a
-run, wide enough for any passage around it.  Windows that lack too many of the
-item's words are left out, which loses no passage, and all others are verified
-by their exact edit distance.
+of the item's words intact, so item-sized windows are laid where a document
+holds such a run.  Windows and items are embedded by random walks (CGK), which
+turn a small edit distance into a small Hamming distance.  A window that agrees
+with the item in one of many small samples of positions is a candidate, and
+candidates are verified by their exact edit distance.  How many walks an item
+needs follows from its length and the share of passages to be found.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,12 @@ from spark_ledger.llm.text_arrays import ALPHANUMERIC, LOWER, Block, SpanHasher,
 ITEMS_PER_PASS = 20_000
 #: Words of windows that are compared together.
 WINDOW_WORDS = 1 << 20
+#: Share of passages at the edit bound that the samples must make candidates.
+RECALL = 0.99
+#: Samples drawn from the embeddings of each walk.
+SAMPLES = 256
+#: Where this many walks do not reach RECALL, all windows are candidates.
+MOST_WALKS = 24
 
 
 @dataclass(frozen=True)
@@ -54,6 +63,91 @@ def _runs(words: np.ndarray, length: int) -> np.ndarray:
     return mix(runs)
 
 
+_STEPS = np.random.default_rng(41).integers(1 << 61, 1 << 62, 509, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def embed(windows: np.ndarray, walk: int) -> np.ndarray:
+    """The CGK embedding of rows of word hashes, one column for each row.
+
+    At each step a row writes the word it stands on, then moves on by one word
+    or stays, as a random bit for this walk, step and word tells.  Two rows that
+    an insertion or deletion has put out of step fall into step again later.
+    Of each word only its last 16 bits are written.
+    """
+    rows, width = windows.shape
+    padded = np.concatenate([windows, np.zeros((rows, 1), np.uint64)], axis=1).ravel()
+    at = np.arange(rows) * (width + 1)
+    last = at + width
+    written = np.empty((2 * width, rows), np.uint16)
+    salt = mix(np.array([walk + 1], np.uint64))
+    for step in range(2 * width):
+        word = padded[at]
+        written[step] = word
+        at = np.minimum(at + (((word ^ salt) * _STEPS[step % len(_STEPS)]) >> np.uint64(63)).astype(np.int64), last)
+    return written
+
+
+@dataclass(frozen=True)
+class Sampling:
+    """How many positions a sample has, and how many walks are sampled."""
+
+    positions: int
+    walks: int
+
+
+@lru_cache(maxsize=None)
+def sampling_for(size: int, edits: int) -> Sampling | None:
+    """The sampling that finds RECALL of the passages with ``edits`` edited words.
+
+    Made-up items are edited by substitutions, insertions or deletions alone,
+    and the share of steps in which they agree with the edited text gives the
+    chance that a sample finds them.  Samples have as many positions as RECALL
+    allows, since larger ones let fewer chance matches through.  ``None`` where
+    MOST_WALKS walks are too few.
+    """
+    rng = np.random.default_rng(size)
+    items, passages = rng.integers(1, 1 << 63, (100, size), dtype=np.uint64), []
+    for kind in ("substitute", "insert", "delete"):
+        for item in items:
+            at = np.sort(rng.choice(size, edits, replace=False))
+            other = rng.integers(1, 1 << 63, size, dtype=np.uint64)
+            words = np.delete(item, at) if kind != "insert" else np.insert(item, at, other[:edits])
+            if kind == "substitute":
+                words = item.copy()
+                words[at] = other[:edits]
+            passages.append(np.append(words, other)[:size])
+    alike = np.empty((MOST_WALKS, 3, len(items)))
+    for walk in range(MOST_WALKS):
+        both = embed(np.concatenate([items, passages]), walk)
+        alike[walk] = (both[:, len(items):].reshape(-1, 3, len(items)) == both[:, None, :len(items)]).mean(axis=0)
+    for positions in (4, 3, 2, 1):
+        missed = np.cumprod((1 - alike ** positions) ** SAMPLES, axis=0).mean(axis=2).max(axis=1)
+        enough = np.flatnonzero(missed <= 1 - RECALL)
+        if len(enough):
+            return Sampling(positions, int(enough[0]) + 1)
+    return None
+
+
+def _candidates(windows: np.ndarray, window_of: np.ndarray, items: np.ndarray, item_of: np.ndarray, sampling: Sampling | None) -> np.ndarray:
+    """Which pairs of a window and an item agree in all positions of a sample."""
+    left = np.arange(len(window_of))
+    if sampling is None:
+        return left
+    rng = np.random.default_rng(windows.shape[1])
+    for walk in range(sampling.walks):
+        drawn = rng.integers(0, 2 * windows.shape[1], (sampling.positions, SAMPLES))
+        here, of_window = np.unique(window_of[left], return_inverse=True)
+        wanted, of_item = np.unique(item_of[left], return_inverse=True)
+        same = embed(windows[here], walk)[:, of_window] == embed(items[wanted], walk)[:, of_item]
+        agreed = same[drawn[0]]
+        for positions in drawn[1:]:
+            agreed &= same[positions]
+        left = left[~agreed.any(axis=0)]
+        if not len(left):
+            break
+    return np.setdiff1d(np.arange(len(window_of)), left, assume_unique=True)
+
+
 def _words_held(regions: np.ndarray, items: np.ndarray) -> np.ndarray:
     """For each row, how many of its item's words its region holds, or a few
     more: words are told apart by their lowest bits only."""
@@ -115,10 +209,16 @@ class Finder:
         for size in np.unique(sizes):
             alike = windows[sizes == size]
             edits = self._items[alike[0, 0]].edits
+            sampling = self._sampling(int(size), edits)
             together = max(WINDOW_WORDS // int(size + 2 * edits), 1)
             for part in range(0, len(alike), together):
                 numbers, starts, texts = alike[part:part + together].T
-                wanted = np.stack([self._items[n].words for n in numbers])
+                places, window_of = np.unique(np.stack([starts, texts]), axis=1, return_inverse=True)
+                known, item_of = np.unique(numbers, return_inverse=True)
+                items = np.stack([self._items[n].words for n in known])
+                windows_here = self._cut(words, first, places[1], places[0], int(size))
+                near = _candidates(windows_here, window_of.ravel(), items, item_of, sampling)
+                numbers, starts, texts, wanted = numbers[near], starts[near], texts[near], items[item_of[near]]
                 regions = self._cut(words, first, texts, starts - edits, size + 2 * edits)
                 likely = np.flatnonzero(_words_held(regions, wanted) >= size - edits)
                 for at, cost in zip(likely, edit_distances(regions[likely], wanted[likely])):
@@ -127,6 +227,15 @@ class Finder:
                         best[key] = min(best.get(key, value), value)
         return [(text, item, *value) for (text, item), value in best.items()]
 
+    @staticmethod
+    def _sampling(size: int, edits: int) -> Sampling | None:
+        """Sampling for the next larger of a few sizes, so that few are worked out."""
+        if not edits:
+            return Sampling(1, 1)  # only equal windows count, and these agree everywhere
+        step = max(1 << (size.bit_length() - 3), 1)
+        larger = -(-size // step) * step
+        return sampling_for(larger, -(-edits * larger // size))
+
     @staticmethod
     def _cut(words: np.ndarray, first: np.ndarray, texts: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
         """Rows of ``width`` words from ``starts``, with 0 outside the row's text."""

@@ -5,6 +5,7 @@ import time
 import numpy as np
 from corpus_rows import no_documents, odd_documents, prose
 
+from spark_ledger.llm import decontamination
 from spark_ledger.llm.decontamination import find_benchmark_passages
 from spark_ledger.llm.hamming_search import nearest_codes
 from spark_ledger.llm.licenses import scan_licenses
@@ -121,3 +122,22 @@ def test_personal_data_is_found_and_masked(spark):
     assert rows[0].masked == "é mail [EMAIL] or [IP], 999.1.1.1, card [CARD], [PHONE] password=[SECRET] end"
     assert rows[1].masked is None and rows[1].spans == [] and rows[2].masked == "plain words only"
     assert find_personal_data(odd_documents(spark), model).count() == 9 and find_personal_data(no_documents(spark), model).count() == 0
+
+
+def test_samples_find_nearly_all_passages_that_exact_search_finds(monkeypatch):
+    rng = np.random.default_rng(8)
+    for size in (20, 100, 200):
+        items, texts = rng.integers(1, 1 << 60, (60, size), dtype=np.uint64), []
+        for n, item in enumerate(items):
+            at = rng.choice(size, size // 5, replace=False)
+            other = rng.integers(1, 1 << 60, size, dtype=np.uint64)
+            edited = np.delete(item, at) if n % 2 else np.insert(item, at, other[:len(at)])
+            texts.append(np.concatenate([other, edited, other]))
+        first = np.cumsum([0, *map(len, texts)])
+        finder = decontamination.Finder([decontamination.Item(n, item, size // 5) for n, item in enumerate(items)])
+        found = {f[:2] for f in finder.find(np.concatenate(texts), first)}
+        with monkeypatch.context() as patch:
+            patch.setattr(decontamination, "sampling_for", lambda size, edits: None)
+            every = {f[:2] for f in finder.find(np.concatenate(texts), first)}
+        assert every == {(n, n) for n in range(60)}
+        assert found <= every and len(found) >= 0.95 * len(every)
