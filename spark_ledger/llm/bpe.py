@@ -27,9 +27,13 @@ from spark_ledger.llm.text_arrays import text_blocks
 #: How byte-level files without a pattern of their own split a text.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Most entries of a worker's caches; a full cache starts anew.
-PIECE_CACHE = 1 << 18
-WORD_CACHE = 1 << 19
+#: Room of a worker's caches in characters of text; a full cache starts anew.
+PIECE_CACHE = 6 << 20
+WORD_CACHE = 10 << 20
+#: What an entry takes besides its text, in characters.
+ENTRY = 16
+#: Longer text is not kept, as it hardly ever comes again.
+LONGEST_KEPT = 256
 
 
 def byte_symbols() -> list[str]:
@@ -41,18 +45,22 @@ def byte_symbols() -> list[str]:
 
 
 class Cache(dict):
-    """A dict that fills itself with ``compute(key)`` and never outgrows ``limit``."""
+    """A dict that fills itself with ``compute(text)`` and keeps texts of at
+    most ``room`` characters in all, ENTRY more counted for each."""
 
-    def __init__(self, compute, limit: int):
+    def __init__(self, compute, room: int):
         super().__init__()
         self._compute = compute
-        self._limit = limit
-
-    def __missing__(self, key):
-        value = self._compute(key)
-        if len(self) >= self._limit:
-            self.clear()
-        self[key] = value
+        self._room = self._left = room
+
+    def __missing__(self, text: str):
+        value = self._compute(text)
+        if len(text) <= LONGEST_KEPT:
+            self._left -= len(text) + ENTRY
+            if self._left < 0:
+                self.clear()
+                self._left = self._room - len(text) - ENTRY
+            self[text] = value
         return value
 
 

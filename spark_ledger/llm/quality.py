@@ -18,9 +18,8 @@ from pyspark.sql import types as T
 
 from spark_ledger.llm.text_arrays import Block, SpanHasher, byte_class, text_blocks, word_spans
 
-#: Passages have about this many bytes, and more in texts that would have over MOST_PASSAGES of them.
+#: Passages have at most this many bytes, however long the text.
 PASSAGE_BYTES = 512
-MOST_PASSAGES = 256
 #: The model is fitted to at most this many labelled documents.
 TRAINING_DOCUMENTS = 4000
 
@@ -54,7 +53,7 @@ def encode_passages(block: Block) -> tuple[np.ndarray, np.ndarray]:
     one passage; that of an empty text is all zeros.
     """
     lengths = block.ends - block.starts
-    parts = np.clip(-(-lengths // PASSAGE_BYTES), 1, MOST_PASSAGES)
+    parts = np.maximum(-(-lengths // PASSAGE_BYTES), 1)
     first = np.cumsum(parts) - parts
     total = int(parts.sum())
     place = np.arange(total) - np.repeat(first, parts)

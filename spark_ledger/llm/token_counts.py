@@ -1,9 +1,9 @@
 """Token counts of whole texts without keeping their tokens.
 
 Texts are cut at single spaces, where the vocabulary's own splitting always
-starts a new token.  Lengths of the pieces that are frequent in the corpus are
-worked out once and broadcast; a task looks up its pieces there, then in its
-own cache, and encodes what neither knows.  Pieces are never shuffled.
+starts a new token.  Lengths of pieces that are frequent in a sample of the
+texts are worked out once and broadcast; a task looks up its pieces there, then
+in its worker's cache, and encodes what neither knows.  Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -13,16 +13,16 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_ledger.llm.bpe import BytePairs, load_vocabulary, ship_vocabulary, shipped_vocabulary, vocabulary_path
+from spark_ledger.llm.bpe import LONGEST_KEPT, BytePairs, load_vocabulary, ship_vocabulary, shipped_vocabulary, vocabulary_path
 
 #: Most entries of the broadcast table.
 FREQUENT_PIECES = 1 << 16
-#: A task's counter is thinned to its more frequent pieces beyond this size.
-COUNTED_PIECES = 1 << 19
+#: The sample that they are drawn from: this many texts, and this much of each.
+SAMPLED_TEXTS = 4000
+SAMPLED_CHARACTERS = 4096
 
 _ODD_SPACE = re.compile(r" (?=\s|\Z)")
 _NEW_PIECE = re.compile(r" (?=\S)")
@@ -33,27 +33,17 @@ def pieces_of(text: str) -> list[str]:
     return _NEW_PIECE.split(text) if _ODD_SPACE.search(text) else text.split(" ")
 
 
-def _frequent_here(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pieces that make up at least one in FREQUENT_PIECES of a task's pieces."""
-    counts: Counter[str] = Counter()
-    total = 0
-    for batch in batches:
-        for text in batch.column(0):
-            pieces = pieces_of(text.as_py() or "")[1:]
-            counts.update(pieces)
-            total += len(pieces)
-            if len(counts) > COUNTED_PIECES:
-                bar = total / FREQUENT_PIECES / 2
-                counts = Counter({p: n for p, n in counts.items() if n > bar})
-    found = [(p, n) for p, n in counts.items() if n * FREQUENT_PIECES >= total]
-    yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in found], pa.string()), pa.array([n for _, n in found], pa.int64())], ["piece", "n"])
-
-
 def frequent_lengths(texts: DataFrame, vocabulary: BytePairs) -> dict[str, int]:
-    """Token counts of the corpus's most frequent pieces, each behind a space."""
-    found = (texts.mapInArrow(_frequent_here, "piece string, n bigint").groupBy("piece").agg(F.sum("n").alias("n"))
-             .orderBy(F.desc("n"), "piece").limit(FREQUENT_PIECES).select("piece"))
-    return {row.piece: len(vocabulary.encode(" " + row.piece)) for row in found.collect()}
+    """Token counts of pieces that come more than once in a bounded sample of
+    the texts, each behind a space.
+
+    Counts of the corpus do not depend on the sample, only the number of pieces
+    that tasks have to encode themselves.
+    """
+    column = texts.columns[0]
+    sample = texts.select(F.substring(column, 1, SAMPLED_CHARACTERS).alias("text")).limit(SAMPLED_TEXTS).collect()
+    counts = Counter(piece for row in sample for piece in pieces_of(row.text or "")[1:] if len(piece) <= LONGEST_KEPT)
+    return {piece: len(vocabulary.encode(" " + piece)) for piece, n in counts.most_common(FREQUENT_PIECES) if n > 1}
 
 
 class _Lengths(dict):
