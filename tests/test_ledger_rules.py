@@ -5,14 +5,17 @@ from decimal import Decimal
 
 import pytest
 from builders import bofa_line, make_inputs, revolut_line
+from helpers import as_multiset
 from pyspark.sql import functions as F
 
 from spark_ledger.config import LedgerConfig
 from spark_ledger.functions import parse_amount, surrogate_key
+from spark_ledger.operators.lookup import split_frequent
 from spark_ledger.operators.matching import categorize_descriptions, keyword_categories, vendor_matches
-from spark_ledger.plans import quality, reports
+from spark_ledger.plans import quality, reports, staging
 from spark_ledger.plans.ledger import build_ledger, convert_to_usd
 from spark_ledger.plans.staging import combine_revolut_accounts, daily_rates, stage_bofa, stage_revolut
+from spark_ledger.sources.tables import read_inputs
 
 
 def _staged(spark, inputs):
@@ -185,3 +188,19 @@ def test_filter_ledger_takes_explicit_selections(spark):
     assert reports.filter_ledger(ledger, months=[]).count() == 0
     assert reports.filter_ledger(ledger, categories=[]).count() == 0
     assert reports.filter_ledger(ledger).count() == 2
+
+
+@pytest.mark.parametrize("stage", [lambda i: staging.stage_bofa(i.bofa_activity), lambda i: staging.flagged_revolut(
+    combine_revolut_accounts(i.revolut_personal, i.revolut_spouse, i.revolut_joint))])
+def test_frequent_instants_are_staged_like_rare_ones(spark, small_dir, monkeypatch, stage):
+    inputs = read_inputs(spark, small_dir)
+    rare = as_multiset(stage(inputs).collect())
+    parts = []
+
+    def split(*args):
+        parts.append(split_frequent(*args, few_rows=0))
+        return parts[-1]
+
+    monkeypatch.setattr(staging, "split_frequent", split)
+    assert as_multiset(stage(inputs).collect()) == rare
+    assert parts[0][1].count() > 0

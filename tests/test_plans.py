@@ -2,8 +2,12 @@
 filters and columns pushed into the scans, lookups broadcast."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from spark_ledger import jobs
+from spark_ledger.plans import staging
+from spark_ledger.sources.store import VersionedTable
+from spark_ledger.sources.tables import read_inputs
 
 
 def _plan(df) -> str:
@@ -38,10 +42,14 @@ def test_bofa_staging_aggregates_in_hash_maps(spark, small_dir):
     assert "SortAggregate" not in plan and "HashAggregate" in plan
 
 
-def test_versioned_writes_rebalance_on_the_partition(spark, scratch):
-    from pyspark.sql import functions as F
+def test_lines_of_a_bank_travel_once(spark, small_dir):
+    i = read_inputs(spark, small_dir)
+    revolut = staging.combine_revolut_accounts(i.revolut_personal, i.revolut_spouse, i.revolut_joint)
+    for staged in (staging.stage_bofa(i.bofa_activity), staging.flagged_revolut(revolut)):
+        assert _plan(staged).count("Exchange ") == 1
+
 
-    from spark_ledger.sources.store import VersionedTable
+def test_versioned_writes_rebalance_on_the_partition(spark, scratch):
     df = spark.range(100).withColumn("p", F.col("id") % 3)
     table = VersionedTable(spark, f"{scratch}/t")
     table.write(df, F.col("p"))
