@@ -49,6 +49,14 @@ def test_lines_of_a_bank_travel_once(spark, small_dir):
         assert _plan(staged).count("Exchange ") == 1
 
 
+def test_a_table_of_one_partition_is_written_without_a_shuffle(spark, scratch):
+    rows = spark.range(0, 100, 1, 4).select("id", F.spark_partition_id().alias("task"))
+    table = VersionedTable(spark, f"{scratch}/whole")
+    table.write(rows)
+    files = table.read().groupBy(F.input_file_name()).agg(F.count_distinct("task").alias("tasks")).collect()
+    assert [f.tasks for f in files] == [1] * 4
+
+
 def test_versioned_writes_rebalance_on_the_partition(spark, scratch):
     df = spark.range(100).withColumn("p", F.col("id") % 3)
     table = VersionedTable(spark, f"{scratch}/t")
