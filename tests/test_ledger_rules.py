@@ -204,3 +204,13 @@ def test_frequent_instants_are_staged_like_rare_ones(spark, small_dir, monkeypat
     monkeypatch.setattr(staging, "split_frequent", split)
     assert as_multiset(stage(inputs).collect()) == rare
     assert parts[0][1].count() > 0
+
+
+def test_staging_reads_descriptions_of_lines_once(spark, scratch):
+    inputs = make_inputs(spark, [revolut_line(description="Corner shop")], vendors=[("home", "shop")])
+    lines = combine_revolut_accounts(inputs.revolut_personal, inputs.revolut_spouse, inputs.revolut_joint)
+    lines.write.parquet(f"{scratch}/lines")
+    staged = stage_revolut(spark.read.parquet(f"{scratch}/lines"), inputs.vendor_rules, inputs.keyword_rules)
+    assert [r.category for r in staged.collect()] == ["home"]
+    # The lines themselves are read for the result; their descriptions were stored before.
+    assert staged._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
