@@ -4,6 +4,7 @@ import datetime as dt
 import random
 import re
 
+from builders import make_inputs, revolut_line
 from spark_ledger import jobs
 from pyspark.sql import functions as F
 
@@ -126,3 +127,15 @@ def test_suggestions_equal_comparing_all_vendors(spark):
                     best.append((-len(own & theirs) / len(own | theirs), other))
             expected[name] = (min(best)[1], -min(best)[0]) if best else ("TBD", 0.0)
     assert found == expected
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_audit_is_stored_and_not_worked_out_at_each_reading(spark):
+    inputs = make_inputs(spark, [revolut_line(description="Corner shop"), revolut_line(description="Old cafe")],
+                         vendors=[("food", "cafe")])
+    audit = jobs._audit(inputs)
+    assert sorted(tuple(r) for r in audit.collect()) == [("TBD", "Corner shop"), ("food", "cafe")]
+    assert "Join" not in _plan(audit)
