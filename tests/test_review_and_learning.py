@@ -139,3 +139,13 @@ def test_the_audit_is_stored_and_not_worked_out_at_each_reading(spark):
     audit = jobs._audit(inputs)
     assert sorted(tuple(r) for r in audit.collect()) == [("TBD", "Corner shop"), ("food", "cafe")]
     assert "Join" not in _plan(audit)
+
+
+def test_recategorising_stages_lines_once(spark, scratch):
+    rows = [("Corner shop", None), ("Corner shop", None), ("Old cafe", "food")]
+    spark.createDataFrame(rows, "transaction_description string, category string").write.parquet(f"{scratch}/staged")
+    rules = spark.createDataFrame([("home", "shop"), ("food", "cafe")], "category string, vendor string")
+    keywords = spark.createDataFrame([], "rule_order bigint, category string, keyword string")
+    changed = review.recategorisation_diff(spark.read.parquet(f"{scratch}/staged"), rules, keywords)
+    assert [tuple(r) for r in changed.collect()] == [("Corner shop", None, "home", 2)]
+    assert changed.inputFiles() == []
