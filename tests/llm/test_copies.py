@@ -101,6 +101,24 @@ def test_places_of_a_common_passage_do_not_meet_in_one_task(spark, monkeypatch):
     assert got == dict(enumerate(_left(texts)))
 
 
+def test_texts_without_their_repeated_passages(spark):
+    passage = prose(1, 90)
+    texts = ["One. " + passage, passage + " Two.", "é" * 450, "Thrée.", None, prose(2, 90), prose(2, 90)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.id: r.kept_text for r in remove_repeated_passages(docs).collect()}
+    assert got == {0: "One. ", 1: " Two.", 2: "", 3: "Thrée.", 4: "", 5: "", 6: ""}
+
+
+def test_halves_of_contexts_stay_few(spark):
+    text = prose(1, 200).encode()
+    contexts = spark.createDataFrame(
+        [(1, i, 2, 352, 353, bytearray(text[i:i + 752])) for i in range(30)],
+        "anchor long, context_id long, copies long, lead int, count int, context binary")
+    halves = repeated_passages._halves(contexts, 48, 176).collect()
+    assert len(halves) == 60 and {len(h.context) - h["count"] for h in halves} == {399}
+    assert sum(h["count"] for h in halves) == 30 * 353
+
+
 def test_repeated_passages_of_odd_documents(spark):
     found = {r.id: r for r in remove_repeated_passages(odd_documents(spark)).collect()}
     assert len(found) == 9 and found[7].n_removed == 70_000 and found[1].n_bytes == 0
