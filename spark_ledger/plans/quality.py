@@ -297,6 +297,19 @@ def _result(table: str, col: str, check: str, failures: Column) -> Column:
                     F.lit(check).alias("check_name"), failures.cast("bigint").alias("failures"))
 
 
+def _grouping(df: DataFrame, col: str) -> list[Column]:
+    """Columns that are equal exactly where values of ``col`` are.
+
+    Ledger keys are hexadecimal text, whose bytes take half the room when
+    rows travel; text that its bytes would not give back stays as it is.
+    """
+    if not isinstance(df.schema[col].dataType, T.StringType):
+        return [F.col(col)]
+    number = F.unhex(col)
+    is_number = F.coalesce(F.lower(F.hex(number)) == F.col(col), F.lit(False))
+    return [F.when(is_number, number).alias("number"), F.when(~is_number, F.col(col)).alias("text")]
+
+
 def run_suite(suite: TableSuite) -> DataFrame:
     """Failures per declared check of one table."""
     spark = suite.df.sparkSession
@@ -319,7 +332,7 @@ def run_suite(suite: TableSuite) -> DataFrame:
                 F.coalesce("n", F.lit(0)).cast("bigint").alias("failures")))
     for col in suite.unique:
         repeated = (
-            suite.df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("n"))
+            suite.df.where(F.col(col).isNotNull()).groupBy(*_grouping(suite.df, col)).agg(F.count(F.lit(1)).alias("n"))
             .where(F.col("n") > 1)
         )
         parts.append(repeated.agg(F.count(F.lit(1)).alias("failures")).select(

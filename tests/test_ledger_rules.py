@@ -214,3 +214,13 @@ def test_staging_reads_descriptions_of_lines_once(spark, scratch):
     assert [r.category for r in staged.collect()] == ["home"]
     # The lines themselves are read for the result; their descriptions were stored before.
     assert staged._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+
+
+def test_repeated_keys_are_counted_by_their_bytes(spark):
+    # Made-up keys; some differ as text but not as hexadecimal numbers.
+    digest = "0a" * 16
+    keys = [digest, digest, digest.upper(), "abc", "0abc", "", "", None, None, "k", "k"]
+    table = spark.createDataFrame([(key,) for key in keys], "key string")
+    result = quality.run_suite(quality.TableSuite("made_up", table, unique=["key"]))
+    assert [tuple(row) for row in result.collect()] == [("made_up", "key", "unique", 3, False)]
+    assert "unhex(key" in result._jdf.queryExecution().optimizedPlan().toString()
